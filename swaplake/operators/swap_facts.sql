@@ -4,7 +4,7 @@
 WITH target AS (
     SELECT *,
            row_number() OVER (PARTITION BY tx_hash, log_index
-                              ORDER BY created_at NULLS LAST) AS copy_rank
+                              ORDER BY created_at NULLS LAST, block_time, block_number, pool_address, token0, token1, amount0, amount1, sender, origin NULLS LAST) AS copy_rank
     FROM raw_swaps
     WHERE pool_address IN (
         unhex('e7028733f0bed28d3210c0e7e772972244c4d52a9de44bf5de02f6067bd2c249'),
