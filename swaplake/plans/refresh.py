@@ -41,7 +41,8 @@ LANDED_SWAPS = T.StructType([f for f in RAW_SWAPS.fields
 
 
 def fact_store(spark: SparkSession, root: str) -> VersionedTable:
-    return VersionedTable(spark, root, SWAP_FACTS, partition_column="block_date")
+    return VersionedTable(spark, root, SWAP_FACTS, partition_column="block_date",
+                          cluster_by=["tx_hash", "log_index"])
 
 
 def gas_store(spark: SparkSession, root: str, adopt: str | None = None) -> VersionedTable:
@@ -60,7 +61,8 @@ def price_store(spark: SparkSession, root: str) -> VersionedTable:
 
 
 def landed_store(spark: SparkSession, root: str) -> VersionedTable:
-    return VersionedTable(spark, root, LANDED_SWAPS, partition_column="block_date")
+    return VersionedTable(spark, root, LANDED_SWAPS, partition_column="block_date",
+                          cluster_by=["tx_hash", "log_index"])
 
 
 def date_range(first: dt.date, last: dt.date) -> list[str]:

@@ -40,8 +40,9 @@ class VersionedTable:
     """A stored table at ``root`` with an optional date partition column."""
 
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType,
-                 partition_column: str | None = None):
+                 partition_column: str | None = None, cluster_by: Sequence[str] | None = None):
         self.spark = spark
+        self.cluster_by = list(cluster_by) if cluster_by else None
         self.root = root.rstrip("/")
         self.schema = schema
         self.partition_column = partition_column
@@ -133,7 +134,14 @@ class VersionedTable:
         row count (read from the written files, not recomputed)."""
         name = uuid.uuid4().hex
         path = f"{self.root}/data/{name}"
-        writer = df.select(*self._columns(True)).write.mode("errorifexists")
+        df = df.select(*self._columns(True))
+        if self.partition_column:
+            # Range-partition on (date, first key column): each task writes a
+            # contiguous slice of one or a few dates, a busy date is split
+            # over several tasks, and files come out sorted for row-group
+            # skipping on the key.
+            df = df.repartitionByRange(self.partition_column, *(self.cluster_by or []))
+        writer = df.write.mode("errorifexists")
         if self.partition_column:
             writer = writer.partitionBy(self.partition_column)
         writer.parquet(path)

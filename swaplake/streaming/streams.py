@@ -67,7 +67,8 @@ def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool = True
 # -- chain logs -> landed swaps -------------------------------------------------
 
 def swap_log_stores(spark: SparkSession, root: str) -> tuple[VersionedTable, VersionedTable]:
-    swaps = VersionedTable(spark, f"{root}/swaps", DECODED_SWAPS, partition_column="block_date")
+    swaps = VersionedTable(spark, f"{root}/swaps", DECODED_SWAPS, partition_column="block_date",
+                           cluster_by=["tx_hash", "log_index"])
     rejects = VersionedTable(spark, f"{root}/rejects", LOG_REJECTS)
     return swaps, rejects
 
@@ -107,7 +108,8 @@ def stream_facts(spark: SparkSession, raw_path: str, tx_gas: DataFrame, token_pr
     A swap's hop is its rank among its transaction's swaps stored by the end
     of its batch; stored facts are never renumbered."""
     pool_ids = list(pool_ids)
-    landed = VersionedTable(spark, f"{root}/landed", RAW_SWAPS, partition_column="block_date")
+    landed = VersionedTable(spark, f"{root}/landed", RAW_SWAPS, partition_column="block_date",
+                           cluster_by=["tx_hash", "log_index"])
     facts = fact_store(spark, f"{root}/facts")
     stream = filter_pools(read_stream(spark, raw_path, RAW_SWAPS, max_files_per_trigger), pool_ids)
 
@@ -144,7 +146,8 @@ def stream_pool_day_counts(spark: SparkSession, raw_path: str, root: str, checkp
     batch inserts its new swap keys, then recomputes the counts of the dates
     it touched and swaps those dates into the counts table."""
     pool_ids = list(pool_ids)
-    keys = VersionedTable(spark, f"{root}/keys", POOL_DAY_KEYS, partition_column="block_date")
+    keys = VersionedTable(spark, f"{root}/keys", POOL_DAY_KEYS, partition_column="block_date",
+                         cluster_by=["tx_hash", "log_index"])
     counts = pool_day_count_store(spark, root)
     stream = filter_pools(read_stream(spark, raw_path, RAW_SWAPS, max_files_per_trigger), pool_ids)
 
@@ -172,4 +175,5 @@ POOL_DAY_COUNTS = T.StructType([
 
 
 def pool_day_count_store(spark: SparkSession, root: str) -> VersionedTable:
-    return VersionedTable(spark, f"{root}/counts", POOL_DAY_COUNTS, partition_column="block_date")
+    return VersionedTable(spark, f"{root}/counts", POOL_DAY_COUNTS, partition_column="block_date",
+                         cluster_by=["pool_address"])
