@@ -57,11 +57,10 @@ def swap_facts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def rebuild_fact_dates(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Store facts as a first load saw them, then rebuild July 1-29 from the
-    current inputs; returns the rows of the rebuilt dates."""
+    """Rebuild the facts of July 1-29 from the current inputs into a fact
+    table and return the rows of those dates after the job."""
     t = _tables(spark, sf_dir)
     store = refresh.fact_store(spark, new_state_dir(spark, "facts"))
-    refresh.insert_facts(store, facts_of(t))
     dates = refresh.date_range(dt.date(2026, 7, 1), dt.date(2026, 7, 29))
     refresh.rebuild_dates(store, t.raw_swaps, t.tx_gas, t.token_prices, t.address_labels, dates)
     out = store.read(keep_partition=True).where(F.col("block_date").cast("string").isin(dates))
