@@ -60,12 +60,24 @@ def swaps_per_pool(raw_swaps: DataFrame, pool_ids: Iterable[str] = TARGET_POOLS)
                     F.coalesce(F.col("swaps"), F.lit(0)).cast("long").alias("swaps")))
 
 
-def approx_distinct_traders(raw_swaps: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact swaps and HyperLogLog++ distinct senders per pool and day."""
+def trader_sketches(raw_swaps: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Exact swaps and a mergeable HyperLogLog sketch of the senders per pool
+    and day. Sketches of several days merge (``hll_union_agg``) into the
+    distinct senders of the whole range without rereading rows, and repeated
+    deliveries cannot change them."""
     return (raw_swaps.withColumn("block_date", block_date())
             .groupBy("pool_address", "block_date")
             .agg(F.count_distinct(*KEY).alias("swaps"),
-                 F.approx_count_distinct("sender", rsd).cast("double").alias("traders_estimate")))
+                 F.hll_sketch_agg("sender", lg_config_k).alias("trader_sketch")))
+
+
+def approx_distinct_traders(raw_swaps: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Distinct senders per pool and day estimated from HyperLogLog sketches
+    (relative standard error about 1.04 / sqrt(2^lg_config_k); small groups,
+    held in the sketch's coupon lists, come out essentially exact)."""
+    return trader_sketches(raw_swaps, lg_config_k).select(
+        "pool_address", "block_date", "swaps",
+        F.hll_sketch_estimate("trader_sketch").cast("double").alias("traders_estimate"))
 
 
 def top_senders(raw_swaps: DataFrame, min_share: float = 0.01) -> DataFrame:
