@@ -30,11 +30,21 @@ def distinct_swaps(raw_swaps: DataFrame) -> DataFrame:
     return first_copies(raw_swaps.select(*SWAP_COLUMNS))
 
 
+def side_by_side(*frames: DataFrame) -> DataFrame:
+    """Put one-row aggregates side by side without a join: union them with
+    the other columns NULL, then keep each column's only value."""
+    cols = [c for f in frames for c in f.columns]
+    stacked = frames[0]
+    for f in frames[1:]:
+        stacked = stacked.unionByName(f, allowMissingColumns=True)
+    return stacked.agg(*[F.max(c).alias(c) for c in cols])
+
+
 def row_counts(raw_swaps: DataFrame, facts: DataFrame) -> DataFrame:
     raw = raw_swaps.agg(F.count(F.lit(1)).alias("raw_rows"),
                         F.count_distinct(*KEY).alias("raw_swaps"))
     fct = facts.agg(F.count(F.lit(1)).alias("facts"))
-    return raw.crossJoin(fct)
+    return side_by_side(raw, fct)
 
 
 def latest_swap(raw_swaps: DataFrame) -> DataFrame:
@@ -86,15 +96,16 @@ def top_senders(raw_swaps: DataFrame, min_share: float = 0.01) -> DataFrame:
     Counts are exact: per-sender counts of distinct keys come from a hash
     aggregate with map-side combine, so even a sender with a third of all
     rows costs one pre-aggregated row per task. The total N is a one-row
-    aggregate joined back as a scalar.
+    aggregate read back as one number.
     """
     keys = raw_swaps.select("sender", *KEY).distinct()
     per_sender = keys.groupBy("sender").agg(F.count(F.lit(1)).cast("double").alias("swaps_estimate"))
-    total = raw_swaps.agg(F.count_distinct(*KEY).cast("double").alias("_n"))
-    return (per_sender.crossJoin(F.broadcast(total))
-            .where(F.col("swaps_estimate") >= F.lit(min_share) * F.col("_n"))
+    total = float(raw_swaps.agg(F.count_distinct(*KEY)).first()[0])
+    if total == 0:
+        return per_sender.withColumn("share", F.lit(None).cast("double")).limit(0)
+    return (per_sender.where(F.col("swaps_estimate") >= F.lit(min_share * total))
             .select("sender", "swaps_estimate",
-                    (F.col("swaps_estimate") / F.col("_n")).alias("share")))
+                    (F.col("swaps_estimate") / F.lit(total)).alias("share")))
 
 
 def conform_raw_swaps(raw_swaps: DataFrame) -> DataFrame:

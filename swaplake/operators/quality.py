@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from swaplake.constants import FACT_COLUMNS, FRESHNESS_HOURS, TARGET_POOLS
 from swaplake.functions.time import age_hours
-from swaplake.operators.landed import KEY, swaps_per_pool
+from swaplake.operators.landed import KEY, side_by_side, swaps_per_pool
 from swaplake.operators.reports import enrichment_rates, hop_mismatches
 
 
@@ -26,7 +26,7 @@ def _verdict(ok: F.Column, warn: F.Column | None = None):
 def check_counts(raw_swaps: DataFrame, facts: DataFrame) -> DataFrame:
     raw = raw_swaps.agg(F.count_distinct(*KEY).alias("raw_swaps"))
     fct = facts.agg(F.count(F.lit(1)).alias("facts"))
-    both = raw.crossJoin(fct)
+    both = side_by_side(raw, fct)
     ok = (F.col("raw_swaps") > 0) & (F.col("facts") > 0)
     status, passed = _verdict(ok, F.col("facts") < F.col("raw_swaps"))
     return both.select(F.lit("counts").alias("check"), status.alias("status"),

@@ -20,7 +20,7 @@ from swaplake.functions.hex import normalize_hex, to_hex
 from swaplake.functions.time import run_stamp
 from swaplake.operators.enrich import target_swaps
 from swaplake.operators.sizing import broadcast_if_small
-from swaplake.sources.export import CSV_OPTIONS, format_fact_text
+from swaplake.sources.export import CSV_OPTIONS, ensure_export_columns, format_fact_text
 
 
 def static_price(token: F.Column, prices: Mapping[str, float]) -> F.Column:
@@ -70,7 +70,8 @@ def write_snapshot(facts: DataFrame, snapshot_root: str, as_of: dt.date | dt.dat
     if facts.isEmpty():
         return None
     path = f"{snapshot_root.rstrip('/')}/{run_stamp(as_of)}"
-    text = format_fact_text(facts.orderBy("tx_hash", "log_index"), flags=("True", "False"))
+    ordered = ensure_export_columns(facts).orderBy("tx_hash", "log_index")
+    text = format_fact_text(ordered, flags=("True", "False"))
     text.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
     return path
 

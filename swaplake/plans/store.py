@@ -40,14 +40,26 @@ class VersionedTable:
     """A stored table at ``root`` with an optional date partition column."""
 
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType,
-                 partition_column: str | None = None, cluster_by: Sequence[str] | None = None):
+                 partition_column: str | None = None, cluster_by: Sequence[str] | None = None,
+                 files_per_date: int | None = None):
         self.spark = spark
+        self._files_per_date = files_per_date
         self.cluster_by = list(cluster_by) if cluster_by else None
         self.root = root.rstrip("/")
         self.schema = schema
         self.partition_column = partition_column
         self._state: tuple[int | None, list[Entry], str | None] | None = None
 
+    @property
+    def files_per_date(self) -> int:
+        """Files written per date partition: given, or one per 64 shuffle
+        partitions of the session (so a cluster sized for large shuffles
+        also splits each day into many files)."""
+        if self._files_per_date:
+            return self._files_per_date
+        shuffle = int(self.spark.conf.get("spark.sql.shuffle.partitions", "200"))
+        return max(1, shuffle // 64)
+
     # -- version log -------------------------------------------------------
     def _load_state(self) -> tuple[int | None, list[Entry], str | None]:
         if self._state is None:
@@ -136,11 +148,16 @@ class VersionedTable:
         path = f"{self.root}/data/{name}"
         df = df.select(*self._columns(True))
         if self.partition_column:
-            # Range-partition on (date, first key column): each task writes a
-            # contiguous slice of one or a few dates, a busy date is split
-            # over several tasks, and files come out sorted for row-group
-            # skipping on the key.
-            df = df.repartitionByRange(self.partition_column, *(self.cluster_by or []))
+            # Hash-partition on (date, bucket of the key): each date is spread
+            # over at most ``files_per_date`` tasks (so a busy date is split and
+            # a quiet one is not scattered), no sampling pass over the input is
+            # needed, and rows are sorted by key inside each file so that
+            # Parquet row-group statistics skip files on key lookups.
+            keys = self.cluster_by or []
+            bucket = (F.pmod(F.xxhash64(*keys), F.lit(self.files_per_date)) if keys
+                      else F.lit(0))
+            df = (df.repartition(F.col(self.partition_column), bucket)
+                  .sortWithinPartitions(self.partition_column, *keys))
         writer = df.write.mode("errorifexists")
         if self.partition_column:
             writer = writer.partitionBy(self.partition_column)

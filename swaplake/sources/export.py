@@ -55,6 +55,21 @@ def format_fact_text(facts: DataFrame, flags: tuple[str, str] = ("t", "f")) -> D
     return facts.select(*[text(n).alias(n) for n in FACT_COLUMNS])
 
 
+def ensure_export_columns(df: DataFrame) -> DataFrame:
+    """The fifteen export columns in order; an absent column is added as 0
+    (hop_index, gas_used) or empty text (any other)."""
+    present = set(df.columns)
+    cols = []
+    for name in FACT_COLUMNS:
+        if name in present:
+            cols.append(F.col(name))
+        elif name in ("hop_index", "gas_used"):
+            cols.append(F.lit(0).alias(name))
+        else:
+            cols.append(F.lit("").alias(name))
+    return df.select(*cols)
+
+
 def write_export(facts: DataFrame, export_root: str, as_of: dt.date | dt.datetime,
                  single_file: bool = False) -> str:
     """Write all facts as the dated export; returns its folder."""
