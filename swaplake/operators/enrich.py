@@ -3,12 +3,13 @@
 Plan shape (one Spark job, no Python on executors):
 
 1. Scan ``raw_swaps`` with the pool filter pushed into Parquet.
-2. One shuffle on ``tx_hash``: inside it a sort by (tx_hash, log_index,
-   arrival) keeps the first-arrived copy of each key and numbers the
-   transaction's target-pool swaps 1..n. Transactions hold a handful of
-   swaps, so no partition is skewed.
-3. Left join to ``tx_gas`` on ``tx_hash``, which reuses that partitioning:
-   only the gas side is shuffled.
+2. The first-arrived copy of each swap key, by an aggregation whose
+   partial (map-side) step collapses repeated deliveries before the
+   shuffle, so a flood of copies of one event cannot overload a task.
+3. One shuffle on ``tx_hash`` numbers the transaction's target-pool swaps
+   1..n (a transaction holds a handful of distinct swaps), and the left join
+   to ``tx_gas`` on ``tx_hash`` reuses that partitioning: only the gas side
+   is shuffled again.
 4. Left joins to daily prices (twice, token0 and token1 on the exact UTC day)
    and to labels on the sender. Both are broadcast when a bounded count
    proves them small; otherwise they are shuffle joins whose skewed sender
@@ -19,12 +20,13 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from swaplake.constants import TARGET_POOLS
 from swaplake.functions.hex import hex_bytes
 from swaplake.functions.time import block_date
+from swaplake.operators.firsts import first_by
 from swaplake.operators.sizing import broadcast_if_small
 
 SWAP_COLUMNS = ("block_time", "block_number", "tx_hash", "log_index", "pool_address",
@@ -46,24 +48,14 @@ def filter_pool(df: DataFrame, pool_id: str, column: str = "pool_address") -> Da
     return df.where(F.col(column) == F.lit(hex_bytes(pool_id)))
 
 
-def arrival_order(columns: Iterable[str]) -> list[Column]:
-    """Order of copies of one swap key: earliest ``created_at`` first, NULL
-    last, then the remaining columns so that the choice is deterministic."""
-    rest = [c for c in columns if c not in ("tx_hash", "log_index", "created_at")]
-    return [F.col("created_at").asc_nulls_last()] + [F.col(c).asc_nulls_last() for c in rest]
-
-
 def first_copies(swaps: DataFrame) -> DataFrame:
-    """One row per (tx_hash, log_index): the first-arrived copy.
+    """One row per (tx_hash, log_index): the first-arrived copy (earliest
+    ``created_at``, NULL last; ties broken by the other columns).
 
-    The window is partitioned by ``tx_hash`` alone (not by the full key) so
-    that a later per-transaction window shares the same shuffle and sort.
+    An aggregation, not a window: repeated deliveries of one swap collapse
+    on the map side before the shuffle, however many there are.
     """
-    w = Window.partitionBy("tx_hash").orderBy(F.col("log_index"), *arrival_order(swaps.columns))
-    prev = F.lag("log_index").over(w)
-    return (swaps.withColumn("_prev_log", prev)
-            .where(F.col("_prev_log").isNull() | (F.col("_prev_log") != F.col("log_index")))
-            .drop("_prev_log"))
+    return first_by(swaps, ["tx_hash", "log_index"], ["created_at"])
 
 
 def with_hop_index(swaps: DataFrame) -> DataFrame:

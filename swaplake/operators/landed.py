@@ -20,6 +20,7 @@ from swaplake.constants import POOL_NAMES, TARGET_POOLS
 from swaplake.functions.hex import hex_bytes
 from swaplake.functions.time import block_date, lag_hours
 from swaplake.operators.enrich import SWAP_COLUMNS, filter_pool, filter_pools, first_copies
+from swaplake.operators.firsts import first_by
 from swaplake.operators.sizing import broadcast_if_small
 
 KEY = ("tx_hash", "log_index")
@@ -126,16 +127,7 @@ def conform_raw_swaps(raw_swaps: DataFrame) -> DataFrame:
 
 def dedupe_raw_swaps(raw_swaps: DataFrame) -> DataFrame:
     """One row per key (first-arrived copy) with the number of copies."""
-    w = Window.partitionBy("tx_hash").orderBy(
-        F.col("log_index"), F.col("created_at").asc_nulls_last(),
-        *[F.col(c).asc_nulls_last() for c in SWAP_COLUMNS
-          if c not in ("tx_hash", "log_index", "created_at")])
-    wk = Window.partitionBy("tx_hash", "log_index")
-    ranked = (raw_swaps.select(*SWAP_COLUMNS)
-              .withColumn("_prev_log", F.lag("log_index").over(w))
-              .withColumn("copies", F.count(F.lit(1)).over(wk)))
-    return (ranked.where(F.col("_prev_log").isNull() | (F.col("_prev_log") != F.col("log_index")))
-            .drop("_prev_log"))
+    return first_by(raw_swaps.select(*SWAP_COLUMNS), KEY, ["created_at"], count_as="copies")
 
 
 def duplicate_deliveries(raw_swaps: DataFrame) -> DataFrame:

@@ -27,8 +27,9 @@ from pyspark.sql import types as T
 from swaplake.constants import TARGET_POOLS
 from swaplake.functions.time import ts_literal
 from swaplake.operators import contracts, gas
-from swaplake.operators.enrich import (SWAP_COLUMNS, arrival_order, filter_pools, project_facts,
+from swaplake.operators.enrich import (SWAP_COLUMNS, filter_pools, project_facts,
                                        with_daily_prices, with_labels)
+from swaplake.operators.firsts import first_by
 from swaplake.operators.enrich import swap_facts as enrich_facts
 from swaplake.plans.store import VersionedTable
 from swaplake.schemas import ADDRESS_LABELS, RAW_SWAPS, SWAP_FACTS, TOKEN_PRICES, TX_GAS
@@ -148,27 +149,23 @@ def facts_by_first_run(raw_swaps: DataFrame, tx_gas: DataFrame, token_prices: Da
     stored facts never change, so each key's fact is the one computed at
     that run: the earliest-created copy visible then, its rank among the
     transaction's keys visible then, and gas visible then (created before
-    the run plus one hour, the gas step preceding the fact step). One
-    shuffle on ``tx_hash`` carries all per-key and per-transaction work.
+    the run plus one hour, the gas step preceding the fact step).
     """
     arrived = F.coalesce(F.col("created_at"), F.col("block_time"))
     run = F.greatest(run_of_arrival(arrived, run_time), ts_literal(first_run))
     swaps = (filter_pools(raw_swaps.select(*SWAP_COLUMNS), pool_ids)
-             .withColumn("_run", run).where(F.col("_run") <= ts_literal(chunk[1]))
-             .repartition("tx_hash"))
-    key = Window.partitionBy("tx_hash", "log_index")
-    swaps = swaps.withColumn("_key_run", F.min("_run").over(key)).where(
-        F.col("_run") == F.col("_key_run"))
-    first = key.orderBy(*arrival_order(SWAP_COLUMNS))
-    swaps = swaps.withColumn("_copy", F.row_number().over(first)).where("_copy = 1")
+             .withColumn("_key_run", run).where(F.col("_key_run") <= ts_literal(chunk[1])))
+    # The first run sees the copies that arrived by then; among them the
+    # earliest-created wins. Ordering copies by (run, created_at, ...) and
+    # keeping the first gives both, with map-side collapse of repeats.
+    swaps = first_by(swaps, ["tx_hash", "log_index"], ["_key_run", "created_at"])
     tx = Window.partitionBy("tx_hash")
     seen = F.collect_list(F.struct(F.col("log_index").alias("l"),
                                    F.col("_key_run").alias("r"))).over(tx)
     hop = F.size(F.filter(seen, lambda x: (x["r"] <= F.col("_key_run"))
                           & (x["l"] < F.col("log_index")))) + 1
     swaps = (swaps.withColumn("hop_index", hop)
-             .where(F.col("_key_run") >= ts_literal(chunk[0]))
-             .drop("_copy", "_run"))
+             .where(F.col("_key_run") >= ts_literal(chunk[0])))
     gas_rows = tx_gas.select("tx_hash", F.col("gas_used").alias("_gas"),
                              F.col("created_at").alias("_gas_at"))
     swaps = swaps.join(gas_rows, "tx_hash", "left")

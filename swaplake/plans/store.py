@@ -21,11 +21,13 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from swaplake.operators.firsts import first_by
+
 _VERSION_SCHEMA = T.StructType([
     T.StructField("path", T.StringType(), False),
     T.StructField("exclude_dates", T.ArrayType(T.StringType()), True),
@@ -221,9 +223,9 @@ class VersionedTable:
         return df
 
 
-def dedupe_keys(df: DataFrame, keys: Sequence[str], order: Sequence | None = None) -> DataFrame:
-    """One row per key; with ``order`` the first row by it, else any row."""
+def dedupe_keys(df: DataFrame, keys: Sequence[str], order: Sequence[str] | None = None) -> DataFrame:
+    """One row per key; with ``order`` (column names, ascending, NULL last)
+    the first row by it, else any row. Both collapse repeats map-side."""
     if not order:
         return df.dropDuplicates(list(keys))
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank")
+    return first_by(df, keys, order)

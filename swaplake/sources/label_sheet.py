@@ -7,10 +7,11 @@ addresses to rejects instead of letting a repeat multiply swap rows later.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swaplake.functions.hex import is_hex_of, normalize_hex
+from swaplake.operators.sizing import broadcast_if_small
 from swaplake.schemas import LABEL_SHEET
 
 
@@ -40,14 +41,18 @@ def parse_label_sheet(sheet: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.when(source != "", source).alias("_flow_source"),
         parse_flag(F.col("is_contract")).alias("_is_contract"))
     valid = parsed.where("_valid")
-    counted = valid.withColumn("_copies", F.count(F.lit(1)).over(Window.partitionBy("_addr_hex")))
-    labels = counted.where(F.col("_copies") == 1).select(
-        F.unhex("_addr_hex").alias("address"), "label",
-        F.col("_flow_source").alias("flow_source"), F.col("_is_contract").alias("is_contract"))
+    per_address = valid.groupBy("_addr_hex").agg(
+        F.count(F.lit(1)).alias("_copies"),
+        F.min(F.struct("label", "_flow_source", "_is_contract")).alias("_row"))
+    labels = per_address.where(F.col("_copies") == 1).select(
+        F.unhex("_addr_hex").alias("address"), F.col("_row.label").alias("label"),
+        F.col("_row._flow_source").alias("flow_source"),
+        F.col("_row._is_contract").alias("is_contract"))
+    repeated = broadcast_if_small(per_address.where(F.col("_copies") > 1).select("_addr_hex"))
     rejects = (parsed.where(~F.col("_valid"))
                .select("address", "label", "flow_source", "is_contract",
                        F.lit("invalid_address").alias("reject_reason"))
-               .unionByName(counted.where(F.col("_copies") > 1).select(
+               .unionByName(valid.join(repeated, "_addr_hex", "left_semi").select(
                    "address", "label", "flow_source", "is_contract",
                    F.lit("repeated_address").alias("reject_reason"))))
     return labels, rejects

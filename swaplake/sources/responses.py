@@ -8,11 +8,12 @@ fractions and ``NaN`` can be recognised and quarantined rather than rounded.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from swaplake.functions.hex import from_hex
+from swaplake.operators.firsts import first_by
 
 SWAP_ELEMENT = T.StructType([
     T.StructField(name, T.StringType()) for name in (
@@ -85,8 +86,5 @@ def type_elements(elements: DataFrame) -> tuple[DataFrame, DataFrame]:
 def first_delivery(swaps: DataFrame) -> DataFrame:
     """One row per swap key: the copy of the earliest response (fetch time,
     then response id)."""
-    w = Window.partitionBy("tx_hash").orderBy("log_index", "fetched_at", "response_id")
-    prev = F.lag("log_index").over(w)
-    return (swaps.withColumn("_prev", prev)
-            .where(F.col("_prev").isNull() | (F.col("_prev") != F.col("log_index")))
-            .drop("_prev", "response_id", "fetched_at"))
+    return (first_by(swaps, ["tx_hash", "log_index"], ["fetched_at", "response_id"])
+            .drop("response_id", "fetched_at"))

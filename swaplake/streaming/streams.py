@@ -118,8 +118,7 @@ def stream_facts(spark: SparkSession, raw_path: str, tx_gas: DataFrame, token_pr
         if not rows:
             return
         dates = [r["d"] for r in rows]
-        first = [F.col("created_at").asc_nulls_last(), F.col("block_time")]
-        landed.insert_if_absent(batch, ["tx_hash", "log_index"], order=first, dates=dates,
+        landed.insert_if_absent(batch, ["tx_hash", "log_index"], order=["created_at"], dates=dates,
                                 note=str(batch_id))
         stored = landed.read(keep_partition=True).where(
             F.col("block_date").cast("string").isin(dates)).drop("block_date")
@@ -158,8 +157,7 @@ def stream_pool_day_counts(spark: SparkSession, raw_path: str, root: str, checkp
         if not rows:
             return
         dates = [r["d"] for r in rows]
-        order = [F.col("block_time")]
-        keys.insert_if_absent(fresh, ["tx_hash", "log_index"], order=order, dates=dates,
+        keys.insert_if_absent(fresh, ["tx_hash", "log_index"], order=["block_time"], dates=dates,
                               note=str(batch_id))
         touched = keys.read().where(F.col("block_date").cast("string").isin(dates))
         counts.replace_dates(pool_day_counts_of(touched), dates, note=str(batch_id))
