@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -292,8 +293,9 @@ def check_hop_indices(spark: SparkSession, sf_dir: str) -> DataFrame:
     return quality.check_hop_indices(facts_of(_tables(spark, sf_dir)))
 
 
-def _export_of_facts(spark: SparkSession, t: Tables) -> str:
-    return export_io.write_export(facts_of(t), new_state_dir(spark, "exports"), AS_OF)
+def _export_of_facts(spark: SparkSession, t: Tables, facts: DataFrame | None = None) -> str:
+    facts = facts_of(t) if facts is None else facts
+    return export_io.write_export(facts, new_state_dir(spark, "exports"), AS_OF)
 
 
 def check_export(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -303,7 +305,9 @@ def check_export(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def validation_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     t = _tables(spark, sf_dir)
-    facts = facts_of(t)
+    # Four checks read the facts; keep them (memory, spilling to disk) for
+    # the report instead of enriching four times. A lost block is recomputed.
+    facts = facts_of(t).persist(StorageLevel.MEMORY_AND_DISK)
     raw = t.raw_swaps
     checks = {
         "counts": lambda: quality.check_counts(raw, facts),
@@ -311,9 +315,12 @@ def validation_report(spark: SparkSession, sf_dir: str) -> DataFrame:
         "pool_coverage": lambda: quality.check_pool_coverage(raw, TARGET_POOLS),
         "enrichment": lambda: quality.check_enrichment(facts),
         "hop_indices": lambda: quality.check_hop_indices(facts),
-        "export": lambda: quality.check_export(spark, _export_of_facts(spark, t)),
+        "export": lambda: quality.check_export(spark, _export_of_facts(spark, t, facts)),
     }
-    return quality.validation_report(spark, checks)
+    try:
+        return quality.validation_report(spark, checks)
+    finally:
+        facts.unpersist()
 
 
 # -- exports ------------------------------------------------------------------

@@ -185,6 +185,17 @@ class VersionedTable:
         self._commit([(name, [])], note)
         return written
 
+    def compact(self, note: str | None = None) -> int:
+        """Rewrite the current version into one data folder as a new version.
+
+        Each append adds a folder and each rebuild adds exclusions, so a
+        table fed daily reads more folders over time; compaction brings it
+        back to one, without changing its rows. Old folders stay until
+        removed by the operator, so readers of the previous version are not
+        disturbed."""
+        keep = self.note() if note is None else note
+        return self.overwrite(self.read(keep_partition=True), keep)
+
     def replace_dates(self, df: DataFrame, dates: Iterable[str], note: str | None = None) -> int:
         """Replace the rows of the given partition dates by ``df``'s rows."""
         dates = sorted({str(d) for d in dates})

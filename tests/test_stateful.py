@@ -136,3 +136,15 @@ def test_daily_refresh_stops_at_failing_step(spark, scratch):
                                    t.token_prices, AS_OF).collect()
     assert [r["step"] for r in report] == ["prices", "labels"]
     assert report[1]["row_count"] is None
+
+
+def test_compaction_keeps_rows_and_note(spark, scratch):
+    t = Tables(spark, data_dir("sf0.001"))
+    store = refresh.fact_store(spark, f"{scratch}/facts")
+    args = (t.raw_swaps, t.tx_gas, t.token_prices, t.address_labels)
+    refresh.replay_daily(store, *args, dt.date(2026, 5, 2), dt.date(2026, 7, 30), runs_per_pass=30)
+    before = store.read().collect()
+    assert len(store._entries()) > 1
+    store.compact()
+    assert len(store._entries()) == 1 and store.note() == "2026-07-30T02:00:00"
+    assert_same_rows(store.read().collect(), before, "compacted")
