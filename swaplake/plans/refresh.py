@@ -81,8 +81,12 @@ def swap_dates(raw_swaps: DataFrame, pool_ids: Iterable[str] = TARGET_POOLS) ->
 
 def insert_facts(store: VersionedTable, facts: DataFrame, dates: Iterable[str] | None = None,
                  note: str | None = None) -> int:
-    """Insert facts whose key is not stored; returns rows inserted."""
-    return store.insert_if_absent(facts, FACT_KEY, dates=dates, note=note)
+    """Insert facts whose key is not stored; returns rows inserted.
+
+    ``facts`` is enrichment output: one row per swap key, as the first copy
+    is picked per key and the gas and label tables are unique on their join
+    keys, so no second pass collapses repeats."""
+    return store.insert_if_absent(facts, FACT_KEY, dates=dates, note=note, unique=True)
 
 
 def rebuild_dates(store: VersionedTable, raw_swaps: DataFrame, tx_gas: DataFrame,

@@ -208,14 +208,16 @@ class VersionedTable:
 
     def insert_if_absent(self, df: DataFrame, keys: Sequence[str],
                          order: Sequence | None = None, note: str | None = None,
-                         dates: Iterable[str] | None = None) -> int:
+                         dates: Iterable[str] | None = None, unique: bool = False) -> int:
         """Insert rows whose key is not stored; the stored row wins and a key
         repeated in ``df`` lands once (the first by ``order``).
 
         With a date partition, only stored partitions of the incoming dates
         are read. ``dates`` (a superset of the incoming rows' dates, usually
-        known cheaply from the input) saves computing ``df`` twice."""
-        incoming = self._with_partition(dedupe_keys(df, keys, order))
+        known cheaply from the input) saves computing ``df`` twice. A caller
+        whose rows are already one per key passes ``unique=True`` and saves
+        the shuffle that would collapse repeats."""
+        incoming = self._with_partition(df if unique else dedupe_keys(df, keys, order))
         if self.exists():
             stored = self.read(keep_partition=True)
             if self.partition_column:
