@@ -18,6 +18,7 @@ inserts only keys that are still absent.
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterable, Sequence
 
@@ -34,6 +35,7 @@ _VERSION_SCHEMA = T.StructType([
     T.StructField("note", T.StringType(), True),
 ])
 _VERSION_READ_SCHEMA = T.StructType(_VERSION_SCHEMA.fields + [T.StructField("v", T.LongType())])
+_VERSION_DIR = re.compile(r"/_versions/v=(\d+)/")
 
 Entry = tuple[str, list[str]]
 
@@ -63,18 +65,26 @@ class VersionedTable:
         return max(1, shuffle // 64)
 
     # -- version log -------------------------------------------------------
+    def _newest_version(self) -> int | None:
+        """The highest committed version number, from a listing of the log
+        folder alone: a table fed by a stream commits a version per batch,
+        so the log is never read whole."""
+        try:
+            files = (self.spark.read.schema(_VERSION_READ_SCHEMA)
+                     .json(f"{self.root}/_versions").inputFiles())
+        except AnalysisException:
+            return None
+        found = [int(m.group(1)) for f in files if (m := _VERSION_DIR.search(f))]
+        return max(found) if found else None
+
     def _load_state(self) -> tuple[int | None, list[Entry], str | None]:
         if self._state is None:
-            try:
-                rows = (self.spark.read.schema(_VERSION_READ_SCHEMA)
-                        .json(f"{self.root}/_versions").collect())
-            except AnalysisException:
-                rows = []
-            if not rows:
+            v = self._newest_version()
+            live = [] if v is None else (self.spark.read.schema(_VERSION_SCHEMA)
+                                         .json(f"{self.root}/_versions/v={v}").collect())
+            if not live:
                 self._state = (None, [], None)
             else:
-                v = max(r["v"] for r in rows)
-                live = [r for r in rows if r["v"] == v]
                 entries = [(r["path"], list(r["exclude_dates"] or [])) for r in live
                            if r["path"]]
                 self._state = (v, entries, live[0]["note"])

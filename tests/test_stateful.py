@@ -7,12 +7,14 @@ import datetime as dt
 
 import duckdb
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from conftest import data_dir
 from helpers import TABLES, assert_same_rows
 from swaplake.constants import AS_OF
 from swaplake.oracle import oracle_queries
 from swaplake.plans import jobs, refresh
+from swaplake.plans.store import VersionedTable
 from swaplake.sources.tables import Tables
 
 
@@ -148,3 +150,15 @@ def test_compaction_keeps_rows_and_note(spark, scratch):
     store.compact()
     assert len(store._entries()) == 1 and store.note() == "2026-07-30T02:00:00"
     assert_same_rows(store.read().collect(), before, "compacted")
+
+
+def test_reopened_table_sees_newest_of_many_versions(spark, scratch):
+    # Twelve small appends: versions 0..11, so the newest sorts after "v=9"
+    # only as a number, not as text.
+    store = VersionedTable(spark, f"{scratch}/t", T.StructType([T.StructField("k", T.LongType())]))
+    for i in range(12):
+        store.append(spark.range(i, i + 1).withColumnRenamed("id", "k"), note=f"run {i}")
+    reopened = VersionedTable(spark, f"{scratch}/t", store.schema)
+    assert reopened.current_version() == 11 and reopened.note() == "run 11"
+    assert sorted(r["k"] for r in reopened.read().collect()) == list(range(12))
+    assert VersionedTable(spark, f"{scratch}/none", store.schema).current_version() is None
