@@ -25,7 +25,8 @@ from swaplake.plans import refresh
 from swaplake.session import apply_conf, new_state_dir
 from swaplake.sources import export as export_io
 from swaplake.sources.label_sheet import parse_label_sheet
-from swaplake.sources.responses import first_delivery, parse_responses, type_elements
+from swaplake.sources.responses import first_delivery, split_tagged, tag_responses
+from swaplake.sources.responses import type_elements
 from swaplake.sources.tables import Tables
 from swaplake.streaming import streams
 
@@ -433,7 +434,11 @@ def pool_liquidity_daily(spark: SparkSession, sf_dir: str) -> DataFrame:
 def ingest_swap_responses(spark: SparkSession, sf_dir: str) -> DataFrame:
     t = _tables(spark, sf_dir)
     root = new_state_dir(spark, "responses")
-    elements, errors = parse_responses(t.swap_responses)
+    # Parse the bodies once into a stored table; errors, rejects and landed
+    # swaps are then scans of it, and a lost executor re-reads it instead of
+    # parsing again.
+    tag_responses(t.swap_responses).write.parquet(f"{root}/tagged")
+    elements, errors = split_tagged(spark.read.parquet(f"{root}/tagged"))
     swaps, rejects = type_elements(elements)
     errors.write.parquet(f"{root}/errors")
     rejects.write.parquet(f"{root}/rejects")

@@ -33,27 +33,39 @@ ID_WIDTHS = (("tx_hash", 32), ("pool_address", 32), ("token0", 20), ("token1", 2
 _INTEGER = r"^[+-]?[0-9]{1,38}$"
 
 
-def parse_responses(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(elements, errors). Elements: one row per swap element of a good
-    response, all text, with the response's id and fetch time. Errors: one
-    row per response that is not a 200 with a parsable body, no ``errors``
-    key and a list at ``data.raw_swaps``."""
+def tag_responses(responses: DataFrame) -> DataFrame:
+    """Each response with its parsed body (``_body``) and the reason it
+    fails (``reason``, NULL for a good response). This is the one pass that
+    parses JSON; a job that needs several outputs stores it once."""
     parsed = responses.withColumn("_body", F.from_json("body", BODY, {"mode": "PERMISSIVE"}))
-    swaps = F.col("_body.data.raw_swaps")
     reason = (F.when(F.col("http_status") != 200, F.lit("http_status"))
               .when(F.col("body").isNull(), F.lit("no_body"))
               .when(F.col("_body").isNull(), F.lit("unparsable"))
               .when(F.col("_body.errors").isNotNull(), F.lit("errors"))
-              .when(swaps.isNull(), F.lit("no_swap_list")))
-    tagged = parsed.withColumn("reason", reason)
+              .when(F.col("_body.data.raw_swaps").isNull(), F.lit("no_swap_list")))
+    return parsed.select("response_id", "fetched_at", "http_status", "_body",
+                         reason.alias("reason"))
+
+
+def split_tagged(tagged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(elements, errors) of tagged responses; see ``parse_responses``."""
     errors = tagged.where(F.col("reason").isNotNull()).select(
         "response_id", "fetched_at", "http_status", "reason")
     elements = (tagged.where(F.col("reason").isNull())
-                .select("response_id", "fetched_at", F.explode(swaps).alias("e"))
+                .select("response_id", "fetched_at",
+                        F.explode("_body.data.raw_swaps").alias("e"))
                 .select("response_id", "fetched_at", "e.*"))
     return elements, errors
 
 
+def parse_responses(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(elements, errors). Elements: one row per swap element of a good
+    response, all text, with the response's id and fetch time. Errors: one
+    row per response that is not a 200 with a parsable body, no ``errors``
+    key and a list at ``data.raw_swaps``."""
+    return split_tagged(tag_responses(responses))
+
+
 def type_elements(elements: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(swaps, rejects): typed swaps of valid elements, and invalid elements
     with the first failing field as the reason."""
