@@ -13,6 +13,7 @@ machine-local folder on a cluster.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -51,29 +52,24 @@ def apply_conf(spark: SparkSession) -> None:
 
 
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    """Whether driver and executors are one process; ``local-cluster`` is not."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
 
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder of the session.
 
     The folder comes from ``spark.checkpoint.dir``. Only a local session
-    without that setting gets a fresh folder of its own, which is then
-    registered as the session's checkpoint folder.
+    without that setting gets a fresh folder of its own.
     """
+    context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
+    if not root and context.getCheckpointDir() is None:
         if not _is_local(spark):
             raise RuntimeError(
                 "spark.checkpoint.dir must name a shared folder for stateful jobs")
-        root = tempfile.mkdtemp(prefix="swaplake-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    try:
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(root)
-    except Exception:
-        pass
-    return root.rstrip("/")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="swaplake-"))
+    return (root or context.getCheckpointDir()).rstrip("/")
 
 
 def new_state_dir(spark: SparkSession, job: str) -> str:

@@ -19,10 +19,9 @@ def data_dir(scale: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    extra = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
+    extra = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g",
+             "spark.checkpoint.dir": tempfile.mkdtemp(prefix="swaplake-tests-")}
     session = build_session("swaplake-tests", master="local[4]", extra=extra)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="swaplake-tests-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
