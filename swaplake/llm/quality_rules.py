@@ -11,14 +11,11 @@ judgement can be read and costs no Python.
 from __future__ import annotations
 
 import re
-from collections import Counter
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
-from swaplake.llm.staging import staged
-
 _WORD = re.compile("[^\x20\x09-\x0D]+")
 _SYMBOL = re.compile(r"[#*$%&|<>]")
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
@@ -54,18 +51,22 @@ def count_text(text: str | None) -> tuple[int, ...]:
             sum(map(str.isdigit, joined)), len(lines))
 
 
-def text_counts(docs: DataFrame, text_column: str = "text") -> DataFrame:
-    """Replace the text by its ``COUNTS``; other columns with such names are replaced."""
+def text_counts(docs: DataFrame, text_column: str = "text", keep_text: bool = False) -> DataFrame:
+    """Add the ``COUNTS`` of each text and drop the text unless it is to be kept.
+
+    Other columns with such names are replaced.
+    """
+    dropped = [] if keep_text else [text_column]
     kept = docs.select(*[f"`{c}`" for c in docs.columns if c not in COUNTS or c == text_column])
 
     def run(batches):
         for batch in batches:
             counts = pd.DataFrame(list(map(count_text, batch[text_column])), columns=COUNTS,
                                   index=batch.index, dtype="int64")
-            yield pd.concat([batch.drop(columns=[text_column]), counts], axis=1)
+            yield pd.concat([batch.drop(columns=dropped), counts], axis=1)
 
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema.fields
-              if f.name != text_column]
+              if f.name not in dropped]
     return kept.mapInPandas(run, ", ".join([*fields, *(f"{c} long" for c in COUNTS)]))
 
 
@@ -141,27 +142,34 @@ def first_rule(rules: list[Rule]) -> Column:
     return found
 
 
-def judge_quality(docs: DataFrame, labels: DataFrame, max_training_rows: int = 20_000,
-                  key: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Add counts, ``base_failed``, ``rule`` and ``kept`` to the columns but the text.
+def fit_rules(docs: DataFrame, labels: DataFrame, max_training_rows: int = 20_000,
+              key: str = "doc_id", text_column: str = "text") -> list[Rule]:
+    """Learn the list from a bounded sample of labelled documents.
 
-    ``labels`` has (key, quality), where 0 marks poor documents. The list is
-    learned from at most ``max_training_rows`` labelled documents, those with the
-    smallest hash of their key; every document is judged. ``base_failed`` holds
-    for texts under 50 words or with more than half of their words in repeated
-    3-word windows. ``kept`` is false for these and where a rule is met. Null and
-    empty texts have no words and fail. Without labels only the base rules apply;
-    null or repeated labels and keys do no harm.
+    ``labels`` has (key, quality), where 0 marks poor documents. At most
+    ``max_training_rows`` labels are drawn, those with the smallest hash of their
+    key. Without labels there are no rules; null or repeated labels do no harm.
     """
-    counted = staged(text_counts(docs, text_column), "text-counts")
     marks = labels.where("quality IS NOT NULL").groupBy(labels[key].alias("_key")).agg(
-        F.min("quality").alias("_quality"))
-    sample = counted.join(marks, counted[key] == marks["_key"]).select(
-        *[F.expr(e).cast("double").alias(n) for n, e in FEATURES.items()], "_quality",
-        F.xxhash64("_key").alias("_order")).orderBy("_order", *FEATURES).limit(max_training_rows)
-    rows = sample.toPandas()
-    rules = learn_rules(rows, (rows["_quality"] == 0).to_numpy()) if len(rows) else []
+        F.min("quality").alias("_quality")).orderBy(F.xxhash64("_key"), "_key").limit(max_training_rows)
+    rows = docs.select(docs[key].alias("_doc"), docs[text_column].alias("_text"))
+    rows = rows.join(F.broadcast(marks), F.col("_doc") == F.col("_key")).drop("_key")
+    sample = text_counts(rows, "_text").select("_doc", "_quality", *[
+        F.expr(e).cast("double").alias(n) for n, e in FEATURES.items()]).toPandas()
+    sample = sample.sort_values(["_doc", *FEATURES], ignore_index=True)
+    return learn_rules(sample, (sample["_quality"] == 0).to_numpy()) if len(sample) else []
+
+
+def judge_quality(docs: DataFrame, rules: list[Rule], text_column: str = "text",
+                  keep_text: bool = False) -> DataFrame:
+    """Add counts, ``base_failed``, ``rule`` and ``kept`` to each document.
+
+    ``base_failed`` holds for texts under 50 words or with more than half of their
+    words in repeated 3-word windows. ``kept`` is false for these and where a rule
+    is met. Null and empty texts have no words and fail. Repeated rows stay, and
+    columns of the added names are replaced.
+    """
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    return counted.drop("base_failed", "rule", "kept").withColumns(
+    return text_counts(docs.drop("base_failed", "rule", "kept"), text_column, keep_text).withColumns(
         {"base_failed": failed, "rule": first_rule(rules)}).withColumn(
         "kept", ~F.col("base_failed") & F.col("rule").isNull())

@@ -224,27 +224,26 @@ def fit_tagger(docs: DataFrame, labels: DataFrame, usable: Column | None = None,
                text_column: str = "text") -> ToxicTagger:
     """Train on a bounded sample of labelled documents.
 
-    ``labels`` has (key, toxic). ``usable`` is a condition on the labels' key that
-    training rows must meet. Up to ``max_documents`` texts of at most ``max_chars``
-    characters are taken, by the smallest hash of their key, a third of them toxic
-    if there are as many.
+    ``labels`` has (key, toxic). ``usable`` is a condition on the labels' columns that
+    training rows must meet. At most ``max_documents`` labels are drawn, by the
+    smallest hash of their key and a third of them toxic if there are as many; of
+    their documents those of up to ``max_chars`` characters are used.
     """
     marks = labels.where(F.col("toxic").isNotNull() & (F.lit(True) if usable is None else usable))
     marks = marks.groupBy(labels[key].alias("_key")).agg(F.max("toxic").alias("_toxic"))
+    order, few = [F.xxhash64("_key"), F.col("_key")], max_documents // 3
+    drawn = marks.where("_toxic = 1").orderBy(*order).limit(few).union(
+        marks.where("_toxic = 0").orderBy(*order).limit(max_documents - few))
     rows = docs.select(docs[key].alias("_doc"), docs[text_column].alias("_text")).where(
         F.length("_text").between(1, max_chars))
-    rows = rows.join(marks, F.col("_doc") == F.col("_key"))
-    order = [F.xxhash64("_key"), F.col("_text")]
-    picked = [rows.where(F.col("_toxic") == toxic).orderBy(*order).limit(n).select(
-        "_text", "_toxic").toPandas() for toxic, n in
-        ((1, max_documents // 3), (0, max_documents - max_documents // 3))]
-    sample = pd.concat(picked, ignore_index=True)
+    sample = rows.join(F.broadcast(drawn), F.col("_doc") == F.col("_key")).select(
+        "_doc", "_text", "_toxic").toPandas().sort_values(["_doc", "_text"])
     return train_tagger(sample["_text"].tolist(), sample["_toxic"].to_numpy(int) == 1)
 
 
 def score_toxicity(docs: DataFrame, tagger: ToxicTagger, threshold: float = 0.7,
-                   text_column: str = "text") -> DataFrame:
-    """Replace the text by ``score``, ``predicted`` and ``spans``.
+                   text_column: str = "text", keep_text: bool = False) -> DataFrame:
+    """Add ``score``, ``predicted`` and ``spans``, and drop the text unless it is to be kept.
 
     ``score`` lies between 0 and 1, ``predicted`` is 1 from ``threshold`` on, and
     ``spans`` lists the toxic words as (start, stop, probability), offsets in code
@@ -253,6 +252,7 @@ def score_toxicity(docs: DataFrame, tagger: ToxicTagger, threshold: float = 0.7,
     """
     added = ("score", "predicted", "spans")
     kept = docs.select(*[f"`{c}`" for c in docs.columns if c not in added or c == text_column])
+    dropped = [] if keep_text else [text_column]
     sent = docs.sparkSession.sparkContext.broadcast(tagger)  # about 1 MB, whatever the input
 
     def chunks(texts: list[str]):
@@ -281,11 +281,11 @@ def score_toxicity(docs: DataFrame, tagger: ToxicTagger, threshold: float = 0.7,
                 for text, p in zip(texts, model.tag(texts, gains), strict=True):
                     scores.append(model.score(p))
                     places.append(spans(text, p))
-            yield batch.drop(columns=[text_column]).assign(
+            yield batch.drop(columns=dropped).assign(
                 score=scores, predicted=[int(s >= threshold) for s in scores], spans=places)
 
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema.fields
-              if f.name != text_column]
+              if f.name not in dropped]
     return kept.mapInPandas(run, ", ".join([
         *fields, "score double, predicted int",
         "spans array<struct<start:int,stop:int,probability:double>>"]))
