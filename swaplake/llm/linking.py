@@ -47,37 +47,40 @@ def _roots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"a": nodes[own], "b": nodes[root[own]]})
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether each node has one edge at most to a smaller one, which has none itself."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("hub")).union(
+        edges.select("b", F.lit(0), F.lit(1)))
+    return ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("hub").alias("hub")).where(
+        "up + hub > 1").isEmpty()
+
+
 def components(edges: DataFrame) -> DataFrame:
     """(id, component) of every node of ``edges`` (a, b): the smallest id it reaches.
 
-    Each batch of edges is reduced to stars first. Then all nodes hook their
-    larger and their smaller neighbours to the smallest one in turn, until only
-    stars remain; the number of rounds grows with the logarithm of the longest
-    chain. A node's smallest neighbour is a partial aggregate and stored, so that
-    joins on busy nodes can be split.
+    Each batch of edges is reduced to stars first. Until only stars remain, all nodes
+    then hook their larger and their smaller neighbours to the smallest one in
+    turn; the number of rounds grows with the logarithm of the longest chain. A
+    node's smallest neighbour is a partial aggregate and stored, so that joins on
+    busy nodes can be split.
     """
-    edges = staged(edges.where("a <> b").select("a", "b").mapInPandas(_roots, "a long, b long")
-                   .distinct(), "edges")
-    size = None
-    while True:
-        both = edges.union(edges.select("b", "a"))
-        least = staged(both.groupBy("a").agg(F.min("b").alias("low")).withColumn(
+    reduced = lambda e: staged(e.mapInPandas(_roots, "a long, b long").distinct(), "edges")
+    edges, larger = reduced(edges.where("a <> b").select("a", "b")), True
+    while not _are_stars(edges):
+        ends = edges.union(edges.select("b", "a")) if larger else edges
+        least = staged(ends.groupBy("a").agg(F.min("b").alias("low")).withColumn(
             "low", F.least("a", "low")), "lowest")
-        grown = staged(both.join(least, "a").where("b > a").select(F.col("b").alias("a"),
-                                                                  F.col("low").alias("b")).distinct(),
-                       "edges")
-        down = grown.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-        least = staged(down.groupBy("a").agg(F.min("b").alias("low")), "lowest")
-        edges = staged(down.join(least, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-                       .where("a <> b").union(least.select("a", "low")).distinct(), "edges")
-        now = edges.agg(F.count("*"), F.sum(F.col("b").cast("decimal(38,0)")),
-                        F.countDistinct("a")).first()
-        if now == size and now[0] == now[2]:
-            break
-        size = now
-    roots = edges.select("b").distinct()
+        hooked = ends.join(sent_if_small(least), "a")
+        if larger:
+            edges = reduced(hooked.where("b > a").select(F.col("b").alias("a"),
+                                                         F.col("low").alias("b")))
+        else:
+            edges = reduced(hooked.where("b > low").select(F.col("b").alias("a"), F.col(
+                "low").alias("b")).union(least.select("a", "low")))
+        larger = not larger
+    hubs = edges.select("b").distinct()
     return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).union(
-        roots.select(F.col("b").alias("id"), F.col("b").alias("component")))
+        hubs.select(F.col("b").alias("id"), F.col("b").alias("component")))
 
 
 def whole_groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
@@ -137,14 +140,14 @@ def link(keys: DataFrame, items: DataFrame, near: Callable[[pd.DataFrame, pd.Dat
                               F.lag("id").over(group).alias("before"))
                   .where("id <> head AND id <> before").drop("before"), "stars")
     traits = [c for c in items.columns if c != "id"]
-    schema = items.schema
-    sides = [items.select(F.col("id").alias(s), F.struct(*traits).alias(f"of_{s}")) for s in "ab"]
+    sides = [items.select(F.col("id").alias(s), *[
+        F.col(t).alias(f"{t}_{s}") for t in traits]) for s in "ab"]
 
     def test(batches):
         for batch in batches:
-            a, b = (pd.DataFrame(batch[f"of_{s}"].tolist(), columns=traits) if not isinstance(
-                batch[f"of_{s}"], pd.DataFrame) else batch[f"of_{s}"] for s in "ab")
-            yield batch.loc[near(a, b), ["a", "b"]] if len(batch) else batch[["a", "b"]]
+            if len(batch):
+                a, b = (batch[[f"{t}_{s}" for t in traits]].set_axis(traits, axis=1) for s in "ab")
+                yield batch.loc[near(a, b), ["a", "b"]]
 
     first = star.select(F.col("head").alias("a"), F.col("id").alias("b")).distinct()
     first = first.join(sides[0], "a").join(sides[1], "b").mapInPandas(test, "a long, b long")
@@ -158,6 +161,8 @@ def link(keys: DataFrame, items: DataFrame, near: Callable[[pd.DataFrame, pd.Dat
     unsettled = members.groupBy("key").agg(F.min("component").alias("low"),
                                            F.max("component").alias("high"))
     unsettled = staged(unsettled.where("low <> high").select("key"), "unsettled")
+    if unsettled.isEmpty():
+        return joined
     members = in_blocks(staged(members.join(unsettled, "key").join(items, "id"), "members"), "key")
     block = ["key", "first", "second"]
 
@@ -176,8 +181,10 @@ def link(keys: DataFrame, items: DataFrame, near: Callable[[pd.DataFrame, pd.Dat
                                      np.maximum(ids[a], ids[b])[hit].tolist(), strict=True))
             yield pd.DataFrame(sorted(found), columns=["a", "b"], dtype="int64")
 
-    assert schema["id"].dataType.simpleString() == "bigint"
     more = members.repartition(*block).sortWithinPartitions(*block).mapInPandas(
         search, "a long, b long").distinct()
     more = staged(verify(staged(more, "pairs")), "links")
-    return staged(components(linked.union(more)), "components")
+    if more.isEmpty():
+        return joined
+    known = joined.select(F.col("id").alias("a"), F.col("component").alias("b"))
+    return staged(components(known.union(more)), "components")
