@@ -48,30 +48,32 @@ def best_fit(lengths: list[int], size: int) -> list[list[int]]:
 
 
 def improve(bins: list[list[int]], lengths: list[int], size: int,
-            patience: int = 20) -> list[list[int]]:
+            patience: int = 20, givers: int = 300) -> list[list[int]]:
     """Shift pieces from emptier to fuller bins while squared fills rise.
 
     Each pass takes the emptiest bin as giver and offers its pieces to the other
     underfull bins, fullest first: as a move, for one smaller piece, or for two
-    that are smaller together. It ends once ``patience`` givers in a row could
-    not be emptied.
+    that are smaller together. The search ends once ``patience`` givers in a row had
+    nothing to give, or after ``givers`` of them; nothing is lost by ending early.
     """
     fill = lambda b: sum(lengths[i] for i in b)
     full = [b for b in bins if fill(b) == size]
     under = sorted((b for b in bins if fill(b) < size), key=fill)
     stuck: list[list[int]] = []
-    while len(under) > 1 and len(stuck) < patience:
-        giver = under.pop(0)
+    while len(under) > 1 and len(stuck) < patience and givers:
+        giver, gave, givers = under.pop(0), False, givers - 1
         for taker in reversed(under):
             room = size - fill(taker)
             while giver and room and (swap := _best_swap(giver, taker, lengths, room)):
                 gives, takes = swap
                 giver[:] = [i for i in giver if i != gives] + list(takes)
                 taker[:] = [i for i in taker if i not in takes] + [gives]
-                room = size - fill(taker)
+                room, gave = size - fill(taker), True
             if not giver:
                 break
-        if giver:
+        if gave:
+            under, stuck = under + stuck + [giver] * bool(giver), []
+        else:
             stuck.append(giver)
         full += [b for b in under if fill(b) == size]
         under = sorted((b for b in under if fill(b) < size), key=fill)
