@@ -2,11 +2,11 @@
 
 from swaplake.functions.hex import (from_hex, hex_bytes, hex_literal, is_hex_of,
                                     normalize_hex, to_hex, with_hex_ids)
-from swaplake.functions.time import (age_hours, block_date, date_literal, date_spine,
+from swaplake.functions.time import (age_hours, block_date, date_spine,
                                      lag_hours, run_stamp, ts_literal)
 
 __all__ = [
-    "age_hours", "block_date", "date_literal", "date_spine", "from_hex", "hex_bytes",
+    "age_hours", "block_date", "date_spine", "from_hex", "hex_bytes",
     "hex_literal", "is_hex_of", "lag_hours", "normalize_hex", "run_stamp", "to_hex",
     "ts_literal", "with_hex_ids",
 ]

@@ -33,7 +33,7 @@ def is_hex_of(col: Column | str, n_bytes: int | None = None) -> Column:
     """True when normalized text is hex of exactly ``n_bytes`` bytes (any even
     length when ``n_bytes`` is None)."""
     text = normalize_hex(col)
-    pattern = f"^[0-9a-f]{{{2 * n_bytes}}}$" if n_bytes else "^([0-9a-f]{2})*$"
+    pattern = f"^[0-9a-f]{{{2 * n_bytes}}}\\z" if n_bytes else "^([0-9a-f]{2})*\\z"
     return F.coalesce(text.rlike(pattern), F.lit(False))
 
 

@@ -21,14 +21,6 @@ def ts_literal(value: dt.datetime | str) -> Column:
     return F.lit(value).cast("timestamp_ntz")
 
 
-def date_literal(value: dt.date | dt.datetime | str) -> Column:
-    if isinstance(value, str):
-        value = dt.date.fromisoformat(value[:10])
-    if isinstance(value, dt.datetime):
-        value = value.date()
-    return F.lit(value)
-
-
 def age_hours(col: Column | str, as_of: dt.datetime) -> Column:
     """Hours from a timestamp to ``as_of``, as a double."""
     c = F.col(col) if isinstance(col, str) else col

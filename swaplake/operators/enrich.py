@@ -124,10 +124,17 @@ def target_swaps(raw_swaps: DataFrame, pool_ids: Iterable[str] = TARGET_POOLS) -
 
 
 def swap_facts(raw_swaps: DataFrame, tx_gas: DataFrame, token_prices: DataFrame,
-               address_labels: DataFrame, pool_ids: Iterable[str] = TARGET_POOLS) -> DataFrame:
-    """Enriched fact rows (ids as bytes), one per distinct target-pool swap."""
+               address_labels: DataFrame, pool_ids: Iterable[str] = TARGET_POOLS,
+               gas: bool = True, labels: bool = True) -> DataFrame:
+    """Enriched fact rows (ids as bytes), one per distinct target-pool swap.
+
+    A report that uses no gas or no labels turns that join off; the columns then
+    hold what a missing row gives.
+    """
     swaps = target_swaps(raw_swaps, pool_ids)
-    swaps = with_gas(swaps, tx_gas)
+    swaps = with_gas(swaps, tx_gas) if gas else swaps.withColumn(
+        "gas_used", F.lit(None).cast("long"))
     swaps = with_daily_prices(swaps, token_prices)
-    swaps = with_labels(swaps, address_labels)
+    swaps = with_labels(swaps, address_labels) if labels else swaps.withColumns(
+        {"_is_contract": F.lit(None).cast("boolean"), "_flow_source": F.lit(None).cast("string")})
     return project_facts(swaps)

@@ -135,21 +135,19 @@ def duplicate_deliveries(raw_swaps: DataFrame) -> DataFrame:
     copies conflict outside created_at. A key is judged over all its copies
     and counted under each date it appears on."""
     others = [c for c in SWAP_COLUMNS if c not in ("created_at",)]
-    per_key = (raw_swaps.withColumn("block_date", block_date())
-               .groupBy(*KEY)
-               .agg(F.count(F.lit(1)).alias("_rows"),
-                    F.count_distinct(F.struct(*others)).alias("_variants"),
-                    F.collect_list("block_date").alias("_dates")))
-    per_key_date = per_key.select(
-        "_rows", "_variants", F.col("_dates"),
-        F.explode(F.array_distinct("_dates")).alias("block_date"))
-    per_key_date = per_key_date.withColumn(
-        "_on_date", F.size(F.filter("_dates", lambda d: d == F.col("block_date"))))
+    per_date = (raw_swaps.withColumn("block_date", block_date())
+                .groupBy(*KEY, "block_date")
+                .agg(F.count(F.lit(1)).alias("_on_date"),
+                    F.min(F.struct(*others)).alias("_low"), F.max(F.struct(*others)).alias("_high")))
+    copies = Window.partitionBy(*KEY)  # a row for each date of a key
+    per_key_date = per_date.select(
+        "block_date", F.col("_on_date"), F.sum("_on_date").over(copies).alias("_rows"),
+        (~F.min("_low").over(copies).eqNullSafe(F.max("_high").over(copies))).alias("_differ"))
     out = per_key_date.groupBy("block_date").agg(
         F.sum("_on_date").cast("long").alias("row_count"),
         F.count(F.lit(1)).alias("key_count"),
         F.count_if(F.col("_rows") > 1).alias("repeated_keys"),
-        F.count_if((F.col("_rows") > 1) & (F.col("_variants") > 1)).alias("conflicting_keys"))
+        F.count_if((F.col("_rows") > 1) & F.col("_differ")).alias("conflicting_keys"))
     return out.select("block_date", "row_count", "key_count", "repeated_keys",
                       (F.col("row_count") - F.col("key_count")).alias("extra_rows"),
                       "conflicting_keys")

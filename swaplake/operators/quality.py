@@ -109,7 +109,7 @@ def validation_report(spark: SparkSession, checks: dict[str, Callable[[], DataFr
             r = _detail(run()).first()
             rows.append((name, r["status"], bool(r["passed"]), r["detail"]))
         except Exception as exc:
-            rows.append((name, "fail", False, f"error: {type(exc).__name__}: {exc}"[:500]))
+            rows.append((name, "fail", False, f"error: {type(exc).__name__}: {exc}"))
     passed = sum(1 for r in rows if r[2])
     ok = passed == len(rows)
     rows.append(("overall", "ok" if ok else "fail", ok, f"{passed} of {len(rows)} checks passed"))

@@ -13,7 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from swaplake.functions.hex import from_hex
-from swaplake.functions.time import block_date, date_literal
+from swaplake.functions.sums import exact_sum
+from swaplake.functions.time import block_date, ts_literal
+from swaplake.operators.enrich import with_labels
 from swaplake.operators.sizing import broadcast_if_small
 from swaplake.operators.volume import with_usd_volume
 
@@ -62,15 +64,23 @@ def gas_summary(facts: DataFrame) -> DataFrame:
                  F.max("gas_used").alias("max_gas")))
 
 
-def trader_totals(facts: DataFrame) -> DataFrame:
-    return (facts.groupBy("trader", "flow_source")
-            .agg(F.sum("amount0").cast("decimal(38,0)").alias("sum_amount0"),
-                 F.sum("amount1").cast("decimal(38,0)").alias("sum_amount1"),
-                 F.count(F.lit(1)).alias("swaps")))
+def trader_totals(swaps: DataFrame, address_labels: DataFrame) -> DataFrame:
+    """Totals per trader with its flow source.
 
+    Swaps are summed per sender before labels are joined, so a busy router
+    brings one row to the join, not all of its swaps.
+    """
+    totals = swaps.groupBy("sender").agg(
+        exact_sum("amount0").alias("sum_amount0"), exact_sum("amount1").alias("sum_amount1"),
+        F.count(F.lit(1)).alias("swaps"))
+    return with_labels(totals, address_labels).select(
+        F.col("sender").alias("trader"),
+        F.coalesce("_flow_source", F.lit("Other")).alias("flow_source"),
+        "sum_amount0", "sum_amount1", "swaps")
 
-def top_traders(facts: DataFrame, n: int = 10) -> DataFrame:
-    return (trader_totals(facts)
+
+def top_traders(swaps: DataFrame, address_labels: DataFrame, n: int = 10) -> DataFrame:
+    return (trader_totals(swaps, address_labels)
             .orderBy(F.desc("sum_amount0"), F.asc("trader"), F.asc("flow_source"))
             .limit(n))
 
@@ -87,7 +97,7 @@ def _volume_aggs(with_contract: bool = False) -> list[Column]:
 def daily_pool_volume(facts: DataFrame, tokens: DataFrame, since=None) -> DataFrame:
     """Facts and USD volume per pool and UTC day since a date."""
     if since is not None:
-        facts = facts.where(F.col("block_time") >= date_literal(since).cast("timestamp_ntz"))
+        facts = facts.where(F.col("block_time") >= ts_literal(since))
     f = with_usd_volume(facts, tokens).withColumn("block_date", block_date())
     return f.groupBy("pool_address", "block_date").agg(*_volume_aggs())
 
@@ -187,7 +197,7 @@ def latest_facts(facts: DataFrame, n: int = 100) -> DataFrame:
 
 def rows_since(facts: DataFrame, since) -> DataFrame:
     """Pool, amounts and prices of facts at or after a date's midnight."""
-    return (facts.where(F.col("block_time") >= date_literal(since).cast("timestamp_ntz"))
+    return (facts.where(F.col("block_time") >= ts_literal(since))
             .select("pool_address", "amount0", "amount1", "price0_usd", "price1_usd"))
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from swaplake.constants import AS_OF, HOOKED_POOL, STATIC_PRICES, TARGET_POOLS
 from swaplake.functions.hex import to_hex
 from swaplake.operators import contracts, gas, landed, logs, quality, reports
-from swaplake.operators.enrich import swap_facts as enrich_facts
+from swaplake.operators.enrich import swap_facts as enrich_facts, target_swaps
 from swaplake.operators.pools import pool_metadata as describe_pool
 from swaplake.operators.pools import pool_tokens as resolve_pool_tokens
 from swaplake.operators.snapshot import compare_paths, snapshot_facts as snapshot_rows
@@ -42,9 +42,10 @@ def _tables(spark: SparkSession, sf_dir: str) -> Tables:
     return Tables(spark, sf_dir)
 
 
-def facts_of(t: Tables, pool_ids=TARGET_POOLS) -> DataFrame:
-    """Fact rows (bytes) computed from the stored tables."""
-    return enrich_facts(t.raw_swaps, t.tx_gas, t.token_prices, t.address_labels, pool_ids)
+def facts_of(t: Tables, pool_ids=TARGET_POOLS, gas: bool = True, labels: bool = True) -> DataFrame:
+    """Fact rows (bytes) computed from the stored tables, with the joins a job needs."""
+    return enrich_facts(t.raw_swaps, t.tx_gas, t.token_prices, t.address_labels, pool_ids,
+                        gas=gas, labels=labels)
 
 
 # -- enrichment and the fact table ------------------------------------------
@@ -104,7 +105,7 @@ def compare_enrichment_paths(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def row_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     t = _tables(spark, sf_dir)
-    return landed.row_counts(t.raw_swaps, facts_of(t))
+    return landed.row_counts(t.raw_swaps, facts_of(t, gas=False))
 
 
 def enrichment_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -112,30 +113,30 @@ def enrichment_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def flow_source_breakdown(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return reports.flow_source_breakdown(facts_of(_tables(spark, sf_dir)))
+    return reports.flow_source_breakdown(facts_of(_tables(spark, sf_dir), gas=False))
 
 
 def multi_hop_txs(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return hexed(reports.multi_hop_txs(facts_of(_tables(spark, sf_dir))))
+    return hexed(reports.multi_hop_txs(facts_of(_tables(spark, sf_dir), gas=False, labels=False)))
 
 
 def top_multi_hop_txs(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return hexed(reports.top_multi_hop_txs(facts_of(_tables(spark, sf_dir)), 5))
+    return hexed(reports.top_multi_hop_txs(facts_of(_tables(spark, sf_dir), gas=False, labels=False), 5))
 
 
 def daily_pool_volume(spark: SparkSession, sf_dir: str) -> DataFrame:
     t = _tables(spark, sf_dir)
-    return hexed(reports.daily_pool_volume(facts_of(t), t.tokens, dt.date(2026, 5, 1)))
+    return hexed(reports.daily_pool_volume(facts_of(t, gas=False, labels=False), t.tokens, dt.date(2026, 5, 1)))
 
 
 def pool_day_flow_volume(spark: SparkSession, sf_dir: str) -> DataFrame:
     t = _tables(spark, sf_dir)
-    return hexed(reports.pool_day_flow_volume(facts_of(t), t.tokens))
+    return hexed(reports.pool_day_flow_volume(facts_of(t, gas=False), t.tokens))
 
 
 def pool_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
     t = _tables(spark, sf_dir)
-    return hexed(reports.pool_totals(facts_of(t), t.tokens))
+    return hexed(reports.pool_totals(facts_of(t, gas=False, labels=False), t.tokens))
 
 
 def gas_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -155,30 +156,32 @@ def approx_gas_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def trader_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return hexed(reports.trader_totals(facts_of(_tables(spark, sf_dir))))
+    t = _tables(spark, sf_dir)
+    return hexed(reports.trader_totals(target_swaps(t.raw_swaps), t.address_labels))
 
 
 def top_traders(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return hexed(reports.top_traders(facts_of(_tables(spark, sf_dir)), 10))
+    t = _tables(spark, sf_dir)
+    return hexed(reports.top_traders(target_swaps(t.raw_swaps), t.address_labels, 10))
 
 
 def trader_activity(spark: SparkSession, sf_dir: str) -> DataFrame:
     t = _tables(spark, sf_dir)
-    return hexed(reports.trader_activity(facts_of(t), t.tokens))
+    return hexed(reports.trader_activity(facts_of(t, gas=False, labels=False), t.tokens))
 
 
 def contract_share_daily(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return reports.contract_share_daily(facts_of(_tables(spark, sf_dir)))
+    return reports.contract_share_daily(facts_of(_tables(spark, sf_dir), gas=False))
 
 
 def unpriced_swaps(spark: SparkSession, sf_dir: str) -> DataFrame:
     t = _tables(spark, sf_dir)
-    return hexed(reports.unpriced_swaps(facts_of(t), t.token_prices))
+    return hexed(reports.unpriced_swaps(facts_of(t, gas=False, labels=False), t.token_prices))
 
 
 def swap_size_buckets(spark: SparkSession, sf_dir: str) -> DataFrame:
     t = _tables(spark, sf_dir)
-    return hexed(reports.swap_size_buckets(facts_of(t), t.tokens))
+    return hexed(reports.swap_size_buckets(facts_of(t, gas=False, labels=False), t.tokens))
 
 
 def enriched_swaps(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -186,7 +189,7 @@ def enriched_swaps(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def daily_volume_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return hexed(reports.rows_since(facts_of(_tables(spark, sf_dir)), dt.date(2026, 7, 23)))
+    return hexed(reports.rows_since(facts_of(_tables(spark, sf_dir), gas=False, labels=False), dt.date(2026, 7, 23)))
 
 
 def tx_hops(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -275,7 +278,7 @@ def swaps_in_pools(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def check_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     t = _tables(spark, sf_dir)
-    return quality.check_counts(t.raw_swaps, facts_of(t))
+    return quality.check_counts(t.raw_swaps, facts_of(t, gas=False, labels=False))
 
 
 def check_freshness(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -291,7 +294,7 @@ def check_enrichment(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def check_hop_indices(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return quality.check_hop_indices(facts_of(_tables(spark, sf_dir)))
+    return quality.check_hop_indices(facts_of(_tables(spark, sf_dir), gas=False, labels=False))
 
 
 def _export_of_facts(spark: SparkSession, t: Tables, facts: DataFrame | None = None) -> str:

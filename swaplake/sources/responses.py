@@ -23,9 +23,8 @@ SWAP_ELEMENT = T.StructType([
 
 BODY = T.StructType([
     T.StructField("data", T.StructType([
-        T.StructField("raw_swaps", T.ArrayType(SWAP_ELEMENT)),
+        T.StructField("raw_swaps", T.ArrayType(T.StringType())),
     ])),
-    T.StructField("errors", T.StringType()),
 ])
 
 ID_WIDTHS = (("tx_hash", 32), ("pool_address", 32), ("token0", 20), ("token1", 20),
@@ -38,10 +37,14 @@ def tag_responses(responses: DataFrame) -> DataFrame:
     fails (``reason``, NULL for a good response). This is the one pass that
     parses JSON; a job that needs several outputs stores it once."""
     parsed = responses.withColumn("_body", F.from_json("body", BODY, {"mode": "PERMISSIVE"}))
+    # inside a list, text after the closing brace makes the whole unparsable
+    alone = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), "array<string>")
+    has_errors = F.array_contains(F.json_object_keys("body"), "errors")
     reason = (F.when(F.col("http_status") != 200, F.lit("http_status"))
               .when(F.col("body").isNull(), F.lit("no_body"))
-              .when(F.col("_body").isNull(), F.lit("unparsable"))
-              .when(F.col("_body.errors").isNotNull(), F.lit("errors"))
+              .when(F.col("_body").isNull() | F.coalesce(F.size(alone) != 1, F.lit(True)),
+                    F.lit("unparsable"))
+              .when(has_errors, F.lit("errors"))
               .when(F.col("_body.data.raw_swaps").isNull(), F.lit("no_swap_list")))
     return parsed.select("response_id", "fetched_at", "http_status", "_body",
                          reason.alias("reason"))
@@ -54,6 +57,8 @@ def split_tagged(tagged: DataFrame) -> tuple[DataFrame, DataFrame]:
     elements = (tagged.where(F.col("reason").isNull())
                 .select("response_id", "fetched_at",
                         F.explode("_body.data.raw_swaps").alias("e"))
+                # each element by itself: one that is no object spoils no other
+                .withColumn("e", F.from_json("e", SWAP_ELEMENT))
                 .select("response_id", "fetched_at", "e.*"))
     return elements, errors
 
@@ -70,7 +75,7 @@ def type_elements(elements: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(swaps, rejects): typed swaps of valid elements, and invalid elements
     with the first failing field as the reason."""
     ids = {name: from_hex(F.col(name), width) for name, width in ID_WIDTHS}
-    block_time = F.trim("block_time").try_cast("timestamp_ntz")
+    block_time = F.trim("block_time").try_cast("timestamp").cast("timestamp_ntz")
     log_text = F.trim("log_index")
     log_index = F.when(log_text.rlike(r"^[+-]?[0-9]{1,10}$"), log_text.try_cast("int"))
     amounts = {name: F.when(F.trim(name).rlike(_INTEGER), F.trim(name).try_cast("decimal(38,0)"))
