@@ -69,19 +69,19 @@ def check_hop_indices(facts: DataFrame) -> DataFrame:
 def check_export(spark: SparkSession, export_dir: str | None) -> DataFrame:
     """The day's export exists, parses with a header and holds the fifteen
     fact column names (order, extra columns and zero rows accepted)."""
-    from swaplake.sources.export import export_header
+    from swaplake.sources.export import read_records
 
     schema = "check string, status string, passed boolean, row_count bigint, missing bigint"
-    header, lines = (None, None)
+    header, records = [], None
     if export_dir is not None:
         try:
-            header, lines = export_header(spark, export_dir)
+            header, records = read_records(spark, export_dir)
         except Exception:
-            header, lines = None, None
-    if header is None:
+            header = []
+    if not header:
         return spark.createDataFrame([("export", "fail", False, None, None)], schema)
     missing = len(set(FACT_COLUMNS) - set(header))
-    row_count = lines.count()
+    row_count = records.count()
     ok = missing == 0
     return spark.createDataFrame(
         [("export", "ok" if ok else "fail", ok, row_count, missing)], schema)

@@ -9,14 +9,14 @@
 * ``daily_refresh``: prices, labels, gas, facts and export, in that order,
   stopping at the first failing step.
 
-Inserts read only the stored partitions of the dates they touch (a
-transaction has one block time), so a daily run costs the day's data, not
-the history's.
+The daily refresh enriches only transactions with swaps that are not stored
+yet. Of the history it reads the key columns alone.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -37,6 +37,8 @@ from swaplake.sources import export as export_io
 
 FACT_KEY = ("tx_hash", "log_index")
 
+log = logging.getLogger(__name__)
+
 LANDED_SWAPS = T.StructType([f for f in RAW_SWAPS.fields
                              if f.name not in ("block_number", "origin", "created_at")])
 
@@ -93,7 +95,8 @@ def rebuild_dates(store: VersionedTable, raw_swaps: DataFrame, tx_gas: DataFrame
                   token_prices: DataFrame, address_labels: DataFrame, dates: Iterable[str],
                   pool_ids: Iterable[str] = TARGET_POOLS) -> int:
     """Recompute the facts of the given block dates from the current inputs
-    and replace those dates in one new version; other dates are untouched."""
+    and replace those dates in one new version; other dates are untouched.
+    A swap that is stored under another date stays there."""
     dates = sorted({str(d) for d in dates})
     lo = dt.date.fromisoformat(dates[0])
     hi = dt.date.fromisoformat(dates[-1]) + dt.timedelta(days=1)
@@ -102,36 +105,22 @@ def rebuild_dates(store: VersionedTable, raw_swaps: DataFrame, tx_gas: DataFrame
         & (F.col("block_time") < ts_literal(dt.datetime.combine(hi, dt.time())))
         & F.to_date("block_time").cast("string").isin(dates))
     facts = enrich_facts(window, tx_gas, token_prices, address_labels, pool_ids)
+    if store.exists():
+        elsewhere = store.read(keep_partition=True).where(
+            ~F.col("block_date").cast("string").isin(dates))
+        facts = facts.join(elsewhere.select(*FACT_KEY), list(FACT_KEY), "left_anti")
     return store.replace_dates(facts, dates)
 
 
-def _visible_swaps(raw_swaps: DataFrame, run: dt.datetime) -> DataFrame:
-    arrived = F.coalesce(F.col("created_at"), F.col("block_time"))
-    return raw_swaps.where(arrived <= ts_literal(run))
-
-
-def _visible_gas(tx_gas: DataFrame, run: dt.datetime) -> DataFrame:
-    cutoff = ts_literal(run + dt.timedelta(hours=1))
-    return tx_gas.where(F.col("created_at").isNull() | (F.col("created_at") < cutoff))
-
-
-def daily_fact_run(store: VersionedTable, raw_swaps: DataFrame, tx_gas: DataFrame,
-                   token_prices: DataFrame, address_labels: DataFrame, run: dt.datetime,
-                   previous: dt.datetime | None, pool_ids: Iterable[str] = TARGET_POOLS) -> int:
-    """One daily insertion at ``run``: facts of transactions touched by rows
-    arrived since ``previous``, computed over all rows visible at ``run``."""
-    arrived = F.coalesce(F.col("created_at"), F.col("block_time"))
-    visible = filter_pools(_visible_swaps(raw_swaps, run), pool_ids)
-    new = visible if previous is None else visible.where(arrived > ts_literal(previous))
-    touched = new.select("tx_hash", F.to_date("block_time").cast("string").alias("d"))
-    rows = touched.select("d").distinct().collect()
-    if not rows:
-        store._commit(store._entries(), note=run.isoformat())
-        return 0
-    dates = [r["d"] for r in rows]
-    batch = visible.join(touched.select("tx_hash").distinct(), "tx_hash", "left_semi")
-    facts = enrich_facts(batch, _visible_gas(tx_gas, run), token_prices, address_labels, pool_ids)
-    return insert_facts(store, facts, dates=dates, note=run.isoformat())
+def swaps_to_enrich(store: VersionedTable, raw_swaps: DataFrame,
+                    pool_ids: Iterable[str] = TARGET_POOLS) -> DataFrame:
+    """All target-pool swaps of the transactions that have a swap not stored
+    yet: hop numbers need the whole transaction, stored ones need no work."""
+    swaps = filter_pools(raw_swaps, pool_ids)
+    if not store.exists():
+        return swaps
+    absent = swaps.select(*FACT_KEY).join(store.read().select(*FACT_KEY), list(FACT_KEY), "left_anti")
+    return swaps.join(absent.select("tx_hash").distinct(), "tx_hash", "left_semi")
 
 
 def run_of_arrival(arrived: F.Column, run_time: dt.time) -> F.Column:
@@ -260,11 +249,12 @@ def daily_refresh(spark: SparkSession, state: RefreshState, raw_swaps: DataFrame
                   receipts: DataFrame, account_code: DataFrame, token_prices: DataFrame,
                   as_of: dt.datetime, pool_ids: Iterable[str] = TARGET_POOLS) -> DataFrame:
     """Run the steps in order, each seeing the writes before it; stop at the
-    first failing step (its row count is NULL and later steps are absent)."""
+    first failing step (its row count is NULL, its error goes to the log and
+    later steps are absent)."""
     def facts_step() -> int:
-        facts = enrich_facts(raw_swaps, state.gas.read(), state.prices.read(),
-                             state.labels.read(), pool_ids)
-        return insert_facts(state.facts, facts, dates=swap_dates(raw_swaps, pool_ids))
+        facts = enrich_facts(swaps_to_enrich(state.facts, raw_swaps, pool_ids), state.gas.read(),
+                             state.prices.read(), state.labels.read(), pool_ids)
+        return insert_facts(state.facts, facts)
 
     def export_step() -> int:
         path = export_io.write_export(state.facts.read(), state.export_root, as_of)
@@ -282,6 +272,7 @@ def daily_refresh(spark: SparkSession, state: RefreshState, raw_swaps: DataFrame
         try:
             report.append((name, int(step())))
         except Exception:
+            log.exception("daily refresh stopped at step %s", name)
             report.append((name, None))
             break
     return spark.createDataFrame(report, REFRESH_REPORT)

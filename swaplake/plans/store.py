@@ -12,6 +12,8 @@ writer first writes its data folder, then commits a new version; readers
 resolve the newest committed version, so they see the old or the new table,
 never a mix, and an unfinished write is never read. A version may carry a
 note (such as the run it completes) so that a job can resume after a stop.
+Small new folders are merged as they pile up, so a table fed by a stream
+stays at a few folders.
 One writer per table is assumed; a retried insert is safe because it
 inserts only keys that are still absent.
 """
@@ -21,6 +23,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,37 +36,35 @@ _VERSION_SCHEMA = T.StructType([
     T.StructField("path", T.StringType(), False),
     T.StructField("exclude_dates", T.ArrayType(T.StringType()), True),
     T.StructField("note", T.StringType(), True),
+    T.StructField("row_count", T.LongType(), True),
 ])
 _VERSION_READ_SCHEMA = T.StructType(_VERSION_SCHEMA.fields + [T.StructField("v", T.LongType())])
 _VERSION_DIR = re.compile(r"/_versions/v=(\d+)/")
 
-Entry = tuple[str, list[str]]
+# Folders beyond this number are merged where that is cheap.
+MERGE_ABOVE = 8
+
+
+class Entry(NamedTuple):
+    """A live data folder: its name (or an adopted table's full path), the
+    dates it no longer serves, and its rows when written (None if adopted)."""
+    path: str
+    exclude_dates: tuple[str, ...] = ()
+    row_count: int | None = None
 
 
 class VersionedTable:
     """A stored table at ``root`` with an optional date partition column."""
 
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType,
-                 partition_column: str | None = None, cluster_by: Sequence[str] | None = None,
-                 files_per_date: int | None = None):
+                 partition_column: str | None = None, cluster_by: Sequence[str] | None = None):
         self.spark = spark
-        self._files_per_date = files_per_date
         self.cluster_by = list(cluster_by) if cluster_by else None
         self.root = root.rstrip("/")
         self.schema = schema
         self.partition_column = partition_column
         self._state: tuple[int | None, list[Entry], str | None] | None = None
 
-    @property
-    def files_per_date(self) -> int:
-        """Files written per date partition: given, or one per 64 shuffle
-        partitions of the session (so a cluster sized for large shuffles
-        also splits each day into many files)."""
-        if self._files_per_date:
-            return self._files_per_date
-        shuffle = int(self.spark.conf.get("spark.sql.shuffle.partitions", "200"))
-        return max(1, shuffle // 64)
-
     # -- version log -------------------------------------------------------
     def _newest_version(self) -> int | None:
         """The highest committed version number, from a listing of the log
@@ -85,8 +86,8 @@ class VersionedTable:
             if not live:
                 self._state = (None, [], None)
             else:
-                entries = [(r["path"], list(r["exclude_dates"] or [])) for r in live
-                           if r["path"]]
+                entries = [Entry(r["path"], tuple(r["exclude_dates"] or ()), r["row_count"])
+                           for r in live if r["path"]]
                 self._state = (v, entries, live[0]["note"])
         return self._state
 
@@ -107,10 +108,11 @@ class VersionedTable:
     def _commit(self, entries: Sequence[Entry], note: str | None = None) -> int:
         current = self.current_version()
         version = 0 if current is None else current + 1
-        rows = [(p, ex, note) for p, ex in entries] or [("", [], note)]
+        rows = [(e.path, list(e.exclude_dates), note, e.row_count) for e in entries] or [
+            ("", [], note, None)]
         (self.spark.createDataFrame(rows, _VERSION_SCHEMA).coalesce(1)
          .write.mode("errorifexists").json(f"{self.root}/_versions/v={version}"))
-        self._state = (version, [(p, list(ex)) for p, ex in entries], note)
+        self._state = (version, list(entries), note)
         return version
 
     # -- reads -------------------------------------------------------------
@@ -136,13 +138,17 @@ class VersionedTable:
         if not entries:
             empty = self.spark.createDataFrame([], self.schema)
             return self._with_partition(empty).select(*cols)
+        return self._read_entries(entries).select(*cols)
+
+    def _read_entries(self, entries: Sequence[Entry]) -> DataFrame:
         out = None
-        for path, excluded in entries:
-            df = self._read_one(self._data_path(path))
-            if excluded and self.partition_column:
-                df = df.where(~F.col(self.partition_column).cast("string").isin(list(excluded)))
+        for entry in entries:
+            df = self._read_one(self._data_path(entry.path))
+            if entry.exclude_dates and self.partition_column:
+                date = F.col(self.partition_column).cast("string")
+                df = df.where(date.isNull() | ~date.isin(list(entry.exclude_dates)))
             out = df if out is None else out.unionByName(df)
-        return out.select(*cols)
+        return out
 
     def _read_one(self, path: str) -> DataFrame:
         schema = self.schema
@@ -160,16 +166,11 @@ class VersionedTable:
         path = f"{self.root}/data/{name}"
         df = df.select(*self._columns(True))
         if self.partition_column:
-            # Hash-partition on (date, bucket of the key): each date is spread
-            # over at most ``files_per_date`` tasks (so a busy date is split and
-            # a quiet one is not scattered), no sampling pass over the input is
-            # needed, and rows are sorted by key inside each file so that
+            # Adaptive execution splits a busy date over many tasks and puts
+            # quiet ones together. Rows are sorted by key inside each file, so
             # Parquet row-group statistics skip files on key lookups.
-            keys = self.cluster_by or []
-            bucket = (F.pmod(F.xxhash64(*keys), F.lit(self.files_per_date)) if keys
-                      else F.lit(0))
-            df = (df.repartition(F.col(self.partition_column), bucket)
-                  .sortWithinPartitions(self.partition_column, *keys))
+            df = (df.hint("rebalance", F.col(self.partition_column))
+                  .sortWithinPartitions(self.partition_column, *(self.cluster_by or [])))
         writer = df.write.mode("errorifexists")
         if self.partition_column:
             writer = writer.partitionBy(self.partition_column)
@@ -180,29 +181,44 @@ class VersionedTable:
     def adopt(self, path: str, note: str | None = None) -> None:
         """Start the table from an existing Parquet table at ``path`` without
         copying it: the version simply refers to it."""
-        self._commit(self._entries() + [(path, [])], note)
+        self._commit(self._entries() + [Entry(path)], note)
 
     def append(self, df: DataFrame, note: str | None = None) -> int:
         """Append rows as a new data folder and commit; returns rows written."""
         name, written = self._write_folder(self._with_partition(df))
-        entries = self._entries() + ([(name, [])] if written else [])
+        entries = self._entries() + ([Entry(name, (), written)] if written else [])
         self._commit(entries, note)
+        self._merge_small_folders()
         return written
 
+    def _merge_small_folders(self) -> None:
+        """Past ``MERGE_ABOVE`` folders, rewrite the newest ones as one.
+
+        The merge starts at the first folder that has no more rows than all
+        folders after it together. What stays apart therefore at least halves
+        from folder to folder: their number grows with the logarithm of the
+        table, and each row is rewritten about as many times."""
+        entries = self._entries()
+        if len(entries) <= MERGE_ABOVE:
+            return
+        for start, entry in enumerate(entries[:-1]):
+            later = [e.row_count for e in entries[start + 1:]]
+            if None not in (entry.row_count, *later) and entry.row_count <= sum(later):
+                name, written = self._write_folder(self._read_entries(entries[start:]))
+                merged = [Entry(name, (), written)] if written else []
+                self._commit(entries[:start] + merged, self.note())
+                return
+
     def overwrite(self, df: DataFrame, note: str | None = None) -> int:
         """Replace the whole table by ``df`` (a new version)."""
         name, written = self._write_folder(self._with_partition(df))
-        self._commit([(name, [])], note)
+        self._commit([Entry(name, (), written)], note)
         return written
 
     def compact(self, note: str | None = None) -> int:
-        """Rewrite the current version into one data folder as a new version.
-
-        Each append adds a folder and each rebuild adds exclusions, so a
-        table fed daily reads more folders over time; compaction brings it
-        back to one, without changing its rows. Old folders stay until
-        removed by the operator, so readers of the previous version are not
-        disturbed."""
+        """Rewrite the current version into one data folder as a new version,
+        without changing its rows. Old folders stay until removed by the
+        operator, so readers of the previous version are not disturbed."""
         keep = self.note() if note is None else note
         return self.overwrite(self.read(keep_partition=True), keep)
 
@@ -212,8 +228,10 @@ class VersionedTable:
         df = self._with_partition(df).where(
             F.col(self.partition_column).cast("string").isin(dates))
         name, written = self._write_folder(df)
-        entries = [(p, sorted(set(ex) | set(dates))) for p, ex in self._entries()]
-        self._commit(entries + [(name, [])], note)
+        entries = [e._replace(exclude_dates=tuple(sorted({*e.exclude_dates, *dates})))
+                   for e in self._entries()]
+        self._commit(entries + [Entry(name, (), written)], note)
+        self._merge_small_folders()
         return written
 
     def insert_if_absent(self, df: DataFrame, keys: Sequence[str],
@@ -222,20 +240,18 @@ class VersionedTable:
         """Insert rows whose key is not stored; the stored row wins and a key
         repeated in ``df`` lands once (the first by ``order``).
 
-        With a date partition, only stored partitions of the incoming dates
-        are read. ``dates`` (a superset of the incoming rows' dates, usually
-        known cheaply from the input) saves computing ``df`` twice. A caller
-        whose rows are already one per key passes ``unique=True`` and saves
-        the shuffle that would collapse repeats."""
+        Copies of one key can carry different dates, so the key columns of
+        all stored partitions are compared. A caller that knows every date under
+        which these keys can be stored names them in ``dates``; then only
+        those partitions are read. A caller whose rows are already one per key
+        passes ``unique=True`` and saves the shuffle that would collapse
+        repeats."""
         incoming = self._with_partition(df if unique else dedupe_keys(df, keys, order))
-        if self.exists():
+        if self._entries():
             stored = self.read(keep_partition=True)
-            if self.partition_column:
-                if dates is None:
-                    dates = [r[0] for r in incoming.select(
-                        F.col(self.partition_column).cast("string")).distinct().collect()]
-                dates = sorted({str(d) for d in dates})
-                stored = stored.where(F.col(self.partition_column).cast("string").isin(dates))
+            if self.partition_column and dates is not None:
+                stored = stored.where(F.col(self.partition_column).cast("string")
+                                      .isin(sorted({str(d) for d in dates})))
             incoming = incoming.join(stored.select(*keys), list(keys), "left_anti")
         return self.append(incoming, note)
 

@@ -14,7 +14,6 @@ lower-case hex ids, ``yyyy-MM-dd HH:mm:ss`` times, plain decimals and
 
 from __future__ import annotations
 
-import csv
 import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,6 +28,10 @@ CSV_OPTIONS = {
     "header": "true", "quote": '"', "escape": '"', "nullValue": "", "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
 }
+# An empty field is NULL and a quoted empty field is empty text. The reader tells
+# them apart only if NULL has a mark of its own, which no text holds. Text may
+# hold line breaks, so files are read by record; an export has many files.
+READ_OPTIONS = CSV_OPTIONS | {"nullValue": "\0", "emptyValue": "", "multiLine": "true"}
 ID_WIDTHS = {"tx_hash": 32, "pool_address": 32, "token0": 20, "token1": 20, "trader": 20}
 
 
@@ -82,33 +85,29 @@ def write_export(facts: DataFrame, export_root: str, as_of: dt.date | dt.datetim
     return path
 
 
-def export_header(spark: SparkSession, path: str) -> tuple[list[str] | None, DataFrame]:
-    """(header names, data lines) of an export folder. The header is the
-    first line of the first part; data lines are all lines that are not a
-    header line."""
-    lines = spark.read.text(path)
-    first = lines.limit(1).collect()
-    if not first:
-        return None, lines
-    header_line = first[0]["value"]
-    names = next(csv.reader([header_line]))
-    data = lines.where(F.col("value") != F.lit(header_line))
-    return names, data
+def read_records(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
+    """(header names, data records) of an export folder; the records have text
+    columns c0, c1, ... and ``malformed``, the text of a record with too many or
+    too few fields. Without a header there are no names."""
+    names = spark.read.options(**READ_OPTIONS).csv(path).columns
+    schema = ", ".join([f"c{i} string" for i in range(len(names))] + ["malformed string"])
+    return names, (spark.read.schema(schema).options(**READ_OPTIONS)
+                   .option("columnNameOfCorruptRecord", "malformed").csv(path))
 
 
 def read_export(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """(facts, rejects) from an export folder. Columns are found by header
     name; extra columns are ignored and a missing fact column is an error.
-    A line whose fields do not all parse goes to rejects with its text."""
-    names, lines = export_header(spark, path)
-    if names is None:
+    A record whose fields do not all parse goes to rejects with its text."""
+    names, records = read_records(spark, path)
+    if not names:
         raise ValueError(f"export at {path} has no header")
     missing = [c for c in FACT_COLUMNS if c not in names]
     if missing:
         raise ValueError(f"export at {path} lacks columns {missing}")
-    schema = ", ".join(f"`c{i}` string" for i in range(len(names)))
-    fields = lines.select("value", F.from_csv("value", schema, CSV_OPTIONS).alias("f"))
-    raw = {n: F.col(f"f.c{names.index(n)}") for n in FACT_COLUMNS}
+    line = F.coalesce("malformed", F.to_csv(F.struct(*[f"c{i}" for i in range(len(names))]),
+                                            CSV_OPTIONS))
+    raw = {n: F.col(f"c{names.index(n)}") for n in FACT_COLUMNS}
 
     def blank(c: Column) -> Column:
         return c.isNull() | (c == "")
@@ -134,18 +133,18 @@ def read_export(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
             parsed[n] = c
     required = ("block_time", "tx_hash", "log_index", "pool_address", "token0", "token1",
                 "amount0", "amount1", "trader")
-    reason = None
+    reason = F.when(F.col("malformed").isNotNull(), F.lit("fields"))
     for n in FACT_COLUMNS:
         nullable_ok = n not in required
         bad = (parsed[n].isNull() & ~blank(raw[n])) if n != "flow_source" else F.lit(False)
         if not nullable_ok:
             bad = bad | parsed[n].isNull()
-        reason = F.when(bad, F.lit(n)) if reason is None else reason.when(bad, F.lit(n))
-    typed = fields.select("value", *[parsed[n].alias(n) for n in FACT_COLUMNS],
+        reason = reason.when(bad, F.lit(n))
+    typed = records.select(line.alias("line"), *[parsed[n].alias(n) for n in FACT_COLUMNS],
                           reason.alias("reject_reason"))
     facts = typed.where(F.col("reject_reason").isNull()).select(*FACT_COLUMNS)
     rejects = typed.where(F.col("reject_reason").isNotNull()).select(
-        F.col("value").alias("line"), "reject_reason")
+        "line", "reject_reason")
     return facts, rejects
 
 
@@ -153,6 +152,7 @@ EXPORT_TEXT_SCHEMA = T.StructType([T.StructField(n, T.StringType()) for n in FAC
 
 
 def read_export_text(spark: SparkSession, path: str) -> DataFrame:
-    """Data lines of an export as text fields (empty field as NULL)."""
-    return (spark.read.schema(EXPORT_TEXT_SCHEMA).options(**CSV_OPTIONS)
-            .option("enforceSchema", False).csv(path))
+    """Data records of an export as text fields (an empty field as NULL), in
+    the order of the export."""
+    records = spark.read.schema(EXPORT_TEXT_SCHEMA).options(**READ_OPTIONS).csv(path)
+    return records.orderBy(F.desc("block_time"), "tx_hash", F.col("log_index").cast("int"))

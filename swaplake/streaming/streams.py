@@ -114,15 +114,16 @@ def stream_facts(spark: SparkSession, raw_path: str, tx_gas: DataFrame, token_pr
     stream = filter_pools(read_stream(spark, raw_path, RAW_SWAPS, max_files_per_trigger), pool_ids)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(F.to_date("block_time").cast("string").alias("d")).distinct().collect()
-        if not rows:
-            return
-        dates = [r["d"] for r in rows]
-        landed.insert_if_absent(batch, ["tx_hash", "log_index"], order=["created_at"], dates=dates,
+        landed.insert_if_absent(batch, ["tx_hash", "log_index"], order=["created_at"],
                                 note=str(batch_id))
-        stored = landed.read(keep_partition=True).where(
-            F.col("block_date").cast("string").isin(dates)).drop("block_date")
-        touched = stored.join(batch.select("tx_hash").distinct(), "tx_hash", "left_semi")
+        txs = batch.select("tx_hash").distinct()
+        stored = landed.read(keep_partition=True)
+        date = F.col("block_date").cast("string")
+        # A transaction's copies can carry other dates than this batch: a scan
+        # of two columns finds them, and whole rows are read from those dates only.
+        dates = [r["d"] for r in stored.join(txs, "tx_hash", "left_semi")
+                 .select(date.alias("d")).distinct().collect()]
+        touched = stored.where(date.isin(dates)).drop("block_date").join(txs, "tx_hash", "left_semi")
         enriched = enrich_facts(touched, tx_gas, token_prices, address_labels, pool_ids)
         insert_facts(facts, enriched, dates=dates, note=str(batch_id))
 
@@ -133,7 +134,7 @@ def stream_facts(spark: SparkSession, raw_path: str, tx_gas: DataFrame, token_pr
 
 def pool_day_counts_of(keys: DataFrame) -> DataFrame:
     return (keys.groupBy("pool_address", "block_date")
-            .agg(F.count(F.lit(1)).alias("swaps"), F.count_distinct("sender").alias("traders"),
+            .agg(F.count_distinct(F.struct("tx_hash", "log_index")).alias("swaps"), F.count_distinct("sender").alias("traders"),
                  F.min("block_time").alias("first_time"), F.max("block_time").alias("last_time")))
 
 
@@ -142,8 +143,10 @@ def stream_pool_day_counts(spark: SparkSession, raw_path: str, root: str, checkp
                            max_files_per_trigger: int | None = None,
                            available_now: bool = True) -> StreamingQuery:
     """Running swap and trader counts per target pool and block date. Each
-    batch inserts its new swap keys, then recomputes the counts of the dates
-    it touched and swaps those dates into the counts table."""
+    batch inserts its new deliveries, then recomputes the counts of the dates
+    it touched and swaps those dates into the counts table. A swap delivered
+    under two dates counts on both, so the counts don't depend on how the
+    stream is cut into batches."""
     pool_ids = list(pool_ids)
     keys = VersionedTable(spark, f"{root}/keys", POOL_DAY_KEYS, partition_column="block_date",
                          cluster_by=["tx_hash", "log_index"])
@@ -157,8 +160,7 @@ def stream_pool_day_counts(spark: SparkSession, raw_path: str, root: str, checkp
         if not rows:
             return
         dates = [r["d"] for r in rows]
-        keys.insert_if_absent(fresh, ["tx_hash", "log_index"], order=["block_time"], dates=dates,
-                              note=str(batch_id))
+        keys.insert_if_absent(fresh, fresh.columns, dates=dates, note=str(batch_id))
         touched = keys.read().where(F.col("block_date").cast("string").isin(dates))
         counts.replace_dates(pool_day_counts_of(touched), dates, note=str(batch_id))
 

@@ -44,6 +44,21 @@ def test_export_round_trip_and_format(spark, scratch):
     assert keys == sorted(keys, key=lambda k: (-dt.datetime.fromisoformat(k[0]).timestamp(), k[1], k[2]))
 
 
+def test_export_keeps_empty_and_multi_line_text(spark, scratch):
+    facts = jobs.facts_of(Tables(spark, data_dir("sf0.001")))
+    # Made-up flow sources: empty, over two lines, with quotes and commas, missing.
+    texts = F.array(F.lit(""), F.lit("two\nlines"), F.lit('a "b", c'), F.lit(None), F.lit(" x "))
+    facts = facts.withColumn("flow_source", texts[F.pmod(F.hash("tx_hash", "log_index"), F.lit(5))])
+    path = export_io.write_export(facts, f"{scratch}/exports", AS_OF)
+    back, rejects = export_io.read_export(spark, path)
+    assert rejects.count() == 0
+    assert_same_rows(back.collect(), facts.collect(), "round trip")
+    rows = export_io.read_export_text(spark, path).collect()
+    want = sorted(facts.collect(), key=lambda r: (-r["block_time"].timestamp(), r["tx_hash"], r["log_index"]))
+    assert [(r["tx_hash"], r["log_index"], r["flow_source"]) for r in rows] == [
+        (r["tx_hash"].hex(), str(r["log_index"]), r["flow_source"]) for r in want]
+
+
 def test_read_export_rejects_bad_lines(spark, scratch):
     path = f"{scratch}/20260730"
     os.makedirs(path)

@@ -30,6 +30,60 @@ def test_insert_facts_rerun_writes_nothing(spark, scratch):
     assert store.read().groupBy("tx_hash", "log_index").count().where("count > 1").count() == 0
 
 
+def test_key_is_stored_once_whatever_its_dates(spark, scratch):
+    schema = T.StructType([T.StructField("k", T.LongType()),
+                           T.StructField("block_time", T.TimestampNTZType())])
+    store = VersionedTable(spark, f"{scratch}/t", schema, partition_column="block_date")
+    day = dt.datetime(2026, 6, 1, 23, 59)
+    assert store.insert_if_absent(spark.createDataFrame([(1, day), (2, day)], schema), ["k"]) == 2
+    later = day + dt.timedelta(days=1)
+    assert store.insert_if_absent(spark.createDataFrame([(1, later), (3, later)], schema), ["k"]) == 1
+    assert sorted(map(tuple, store.read().collect())) == [(1, day), (2, day), (3, later)]
+
+
+def test_rebuild_keeps_a_swap_stored_under_another_date(spark, scratch):
+    t = Tables(spark, data_dir("sf0.001"))
+    store = refresh.fact_store(spark, f"{scratch}/facts")
+    refresh.insert_facts(store, jobs.facts_of(t))
+    before = store.read().count()
+    # Copies of all swaps, dated ten days later than the stored ones.
+    moved = t.raw_swaps.withColumn("block_time", F.col("block_time") + F.expr("INTERVAL 10 DAYS"))
+    top = store.read().agg(F.max(F.to_date("block_time"))).first()[0]
+    dates = refresh.date_range(top + dt.timedelta(days=1), top + dt.timedelta(days=10))
+    refresh.rebuild_dates(store, moved, t.tx_gas, t.token_prices, t.address_labels, dates)
+    assert store.read().count() == before
+
+
+def test_second_day_enriches_only_new_transactions(spark, scratch):
+    t = Tables(spark, data_dir("sf0.001"))
+    args = (t.tx_gas, t.token_prices, t.address_labels)
+    first_day = t.raw_swaps.where("crc32(tx_hash) % 4 > 0")
+    store = refresh.fact_store(spark, f"{scratch}/facts")
+    refresh.insert_facts(store, jobs.enrich_facts(refresh.swaps_to_enrich(store, first_day), *args))
+    todo = refresh.swaps_to_enrich(store, t.raw_swaps)
+    assert todo.count() > 0 and todo.where("crc32(tx_hash) % 4 > 0").count() == 0
+    refresh.insert_facts(store, jobs.enrich_facts(todo, *args))
+    assert_same_rows(store.read().collect(), jobs.facts_of(t).collect(), "two days")
+
+
+def test_many_inserts_leave_few_folders(spark, scratch):
+    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("block_date", T.DateType())])
+    store = VersionedTable(spark, f"{scratch}/t", schema, partition_column="block_date")
+    kept = {}
+    for i in range(30):
+        date = dt.date(2026, 6, 1 + i % 5)
+        rows = spark.createDataFrame([(i, date)], schema)
+        if i % 2:
+            store.append(rows, note=str(i))
+            kept.setdefault(date, []).append(i)
+        else:
+            store.replace_dates(rows, [date.isoformat()], note=str(i))
+            kept[date] = [i]
+        assert len(store._entries()) <= 12
+    assert sorted(r["k"] for r in store.read().collect()) == sorted(sum(kept.values(), []))
+    assert VersionedTable(spark, f"{scratch}/t", schema, "block_date").note() == "29"
+
+
 def test_stored_fact_wins_over_later_gas(spark, scratch):
     t = Tables(spark, data_dir("sf0.001"))
     store = refresh.fact_store(spark, f"{scratch}/facts")
@@ -153,12 +207,13 @@ def test_compaction_keeps_rows_and_note(spark, scratch):
 
 
 def test_reopened_table_sees_newest_of_many_versions(spark, scratch):
-    # Twelve small appends: versions 0..11, so the newest sorts after "v=9"
-    # only as a number, not as text.
+    # Twelve small appends, each at least one version: the newest sorts after
+    # "v=9" only as a number, not as text.
     store = VersionedTable(spark, f"{scratch}/t", T.StructType([T.StructField("k", T.LongType())]))
     for i in range(12):
         store.append(spark.range(i, i + 1).withColumnRenamed("id", "k"), note=f"run {i}")
     reopened = VersionedTable(spark, f"{scratch}/t", store.schema)
-    assert reopened.current_version() == 11 and reopened.note() == "run 11"
+    assert reopened.current_version() == store.current_version() >= 11
+    assert reopened.note() == "run 11"
     assert sorted(r["k"] for r in reopened.read().collect()) == list(range(12))
     assert VersionedTable(spark, f"{scratch}/none", store.schema).current_version() is None

@@ -94,3 +94,23 @@ def test_stream_pool_day_counts_equals_batch(spark, scratch):
             .dropDuplicates(["tx_hash", "log_index"]))
     want = jobs.hexed(streams.pool_day_counts_of(keys))
     assert_same_rows(got.select(want.columns).collect(), want.collect(), "stream counts")
+
+
+def test_copies_with_other_dates_in_two_batches(spark, scratch):
+    # Made-up second deliveries: every swap arrives again in a later file, dated a day later.
+    first = Tables(spark, data_dir("sf0.001")).raw_swaps.dropDuplicates(["tx_hash", "log_index"])
+    again = (first.withColumn("block_time", F.col("block_time") + F.expr("INTERVAL 1 DAY"))
+             .withColumn("created_at", F.col("created_at") + F.expr("INTERVAL 1 DAY")))
+    t = Tables(spark, data_dir("sf0.001"))
+    landing = f"{scratch}/landing"
+    keys = jobs.landed.filter_pools(first, jobs.TARGET_POOLS).count()
+    for run, copies in enumerate((first, again)):
+        copies.coalesce(1).write.mode("append").parquet(landing)
+        streams.stream_facts(spark, landing, t.tx_gas, t.token_prices, t.address_labels,
+                             f"{scratch}/facts", f"{scratch}/ckpt1").awaitTermination()
+        streams.stream_pool_day_counts(spark, landing, f"{scratch}/counts",
+                                       f"{scratch}/ckpt2").awaitTermination()
+        assert refresh.fact_store(spark, f"{scratch}/facts/facts").read().count() == keys, run
+    streams.stream_pool_day_counts(spark, landing, f"{scratch}/once", f"{scratch}/ckpt3").awaitTermination()
+    assert_same_rows(streams.pool_day_count_store(spark, f"{scratch}/counts").read().collect(),
+                     streams.pool_day_count_store(spark, f"{scratch}/once").read().collect(), "cuts")
