@@ -210,8 +210,7 @@ def _encoded(docs, tokenizer, id_column, text_column, schema, result) -> DataFra
         encode, automaton = text_encoder(tokenizer), load_automaton(tokenizer)
         for batch in batches:
             rows = []
-            for text in batch["text"]:
-                ids = encode(text)
+            for ids in encode.encode_all(batch["text"]):
                 rows.append(result(ids, automaton.decode(np.frombuffer(ids, dtype="<u4"))))
             out = pd.DataFrame(rows, columns=names)
             out.insert(0, "id", batch["id"].to_numpy())

@@ -113,8 +113,8 @@ def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, size: int,
         encode = library_encoder(tokenizer, True)
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["id"], batch["text"], strict=True):
-                ids = encode(text) + end
+            for doc_id, ids in zip(batch["id"], encode.encode_all(batch["text"]), strict=True):
+                ids += end
                 stop, piece = (len(ids) // 4 - 1) % size + 1, 0
                 start = 0
                 while start * 4 < len(ids):

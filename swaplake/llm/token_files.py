@@ -131,8 +131,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
                 path, encode = f"{folder}/{name}", library_encoder(tokenizer, False)
                 stream = store.open_output_stream(f"{base}/{name}")
                 writer, first, n_docs, n_ids = PlaneWriter(stream, bits), int(batch["id"][0]), 0, 0
-            for doc_id, text in zip(batch["id"].tolist(), batch["text"], strict=True):
-                ids = encode(text) + end
+            for doc_id, ids in zip(batch["id"].tolist(), encode.encode_all(batch["text"]), strict=True):
+                ids += end
                 writer.add(doc_id, ids)
                 n_docs, n_ids = n_docs + 1, n_ids + len(ids) // 4
         if path:

@@ -46,6 +46,17 @@ def test_encoders_agree_with_the_library(vocabularies):
                 assert np.frombuffer(encode(text), "<u4").tolist() == expected, repr(text)[:80]
 
 
+def test_texts_encoded_together_keep_their_order(vocabularies, monkeypatch):
+    monkeypatch.setattr("swaplake.llm.pieces.CHUNK_CHARS", 20)
+    texts = ["one two", None, "", "\n", " \n x", "a\n\n\nb", "long " * 30, "end.  ", "two, one\ntwo", "\tx"]
+    for name, spaces in (("byte_bpe_50k.json", True), ("word_bpe_49k.json", False)):
+        library = Tokenizer.from_file(f"{vocabularies}/{name}")
+        found = library_encoder(f"{vocabularies}/{name}", spaces).encode_all(texts)
+        for text, ids in zip(texts, found, strict=True):
+            expected = library.encode(text or "", add_special_tokens=False).ids
+            assert np.frombuffer(ids, "<u4").tolist() == expected, text
+
+
 def test_decoding_gives_the_text_back(spark, vocabularies):
     rows = [(i, t, "x") for i, t in enumerate(ODD_TEXTS)] + [(1, "again", None), (None, None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, ids string")
