@@ -6,13 +6,26 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+_UNIT = "100000000000000000000BD"
+
+
+def halves(name: str) -> tuple[Column, Column]:
+    """The upper 18 and the lower 20 digits of a decimal(38,0) column."""
+    return (F.expr(f"CAST({name} div {_UNIT} AS DECIMAL(20,0))"),
+            F.expr(f"CAST({name} % {_UNIT} AS DECIMAL(20,0))"))
+
+
+def whole(high: Column, low: Column) -> Column:
+    """The number whose halves, or sums of halves, are given."""
+    return (high.cast("decimal(38,0)") * F.expr(_UNIT) + low.cast("decimal(38,0)")).cast(
+        "decimal(38,0)")
+
+
 def exact_sum(name: str) -> Column:
     """The sum of a decimal(38,0) column, whatever the order of its rows.
 
-    The upper 18 and the lower 20 digits are summed apart, so partial sums never
-    run over. A total of more than 38 digits is an error.
+    The halves are summed apart, so partial sums never run over. A total of more
+    than 38 digits is an error.
     """
-    unit = "100000000000000000000BD"
-    high = F.sum(F.expr(f"CAST({name} div {unit} AS DECIMAL(20,0))")).cast("decimal(38,0)")
-    low = F.sum(F.expr(f"CAST({name} % {unit} AS DECIMAL(20,0))")).cast("decimal(38,0)")
-    return (high * F.expr(unit) + low).cast("decimal(38,0)")
+    high, low = halves(name)
+    return whole(F.sum(high), F.sum(low))

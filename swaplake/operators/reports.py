@@ -228,3 +228,56 @@ def hop_mismatches(facts: DataFrame) -> DataFrame:
         F.count_distinct(F.when(F.col("_n") > 1, F.col("tx_hash"))).alias("multi_hop_txs"),
         F.count_if(F.col("hop_index").isNull() | (F.col("hop_index") != F.col("_rank")))
         .alias("mismatches"))
+
+
+def trader_retention(swaps: DataFrame) -> DataFrame:
+    """Weekly cohorts of traders by their first swap, and how many swap again later.
+
+    Swaps are first reduced to one row per trader and week, so a busy router counts
+    for no more than its weeks.
+    """
+    weeks = swaps.select("sender", F.date_trunc("week", "block_time").cast("date").alias("week"))
+    weeks = weeks.distinct().withColumn(
+        "cohort_week", F.min("week").over(Window.partitionBy("sender")))
+    active = weeks.groupBy("cohort_week", (F.date_diff("week", "cohort_week") / 7).cast("int").alias(
+        "weeks_later")).agg(F.count(F.lit(1)).alias("active"))
+    size = F.max(F.when(F.col("weeks_later") == 0, F.col("active"))).over(
+        Window.partitionBy("cohort_week"))
+    return active.withColumn("cohort_size", size).select(
+        "cohort_week", "weeks_later", "cohort_size", "active",
+        (F.col("active") / F.col("cohort_size")).alias("retention"))
+
+
+def flow_markouts(facts: DataFrame, seconds: int = 300) -> DataFrame:
+    """How a pool's rate moves in the ``seconds`` after a swap, per pool and flow source.
+
+    The later rate is looked up by hours, so a pool with most of the swaps is spread
+    over many tasks: it is the next rate of the hour in which the swap's time is up,
+    or else the first rate of the next hour that has any.
+    """
+    size0 = F.abs("amount0").cast("double")
+    swaps = facts.where("amount0 <> 0 AND amount1 <> 0").select(
+        "pool_address", "flow_source", "block_time", "tx_hash", "log_index", size0.alias("size0"),
+        (F.abs("amount1").cast("double") / size0).alias("rate"),
+        F.when(F.col("amount0") < 0, -1.0).otherwise(1.0).alias("side"))
+    rates = swaps.groupBy("pool_address", F.col("block_time").alias("at")).agg(
+        F.min_by("rate", F.struct("tx_hash", "log_index")).alias("later"))
+    due = swaps.select("pool_address", (F.col("block_time") + F.expr(f"INTERVAL {int(seconds)} SECOND"))
+                       .alias("at"), "flow_source", "size0", "rate", "side")
+    line = due.unionByName(rates, allowMissingColumns=True).withColumn("hour", F.date_trunc("hour", "at"))
+    # backwards in time, the last rate seen is the next one
+    back = Window.partitionBy("pool_address", "hour").orderBy(F.desc("at")).rangeBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    hours = line.groupBy("pool_address", "hour").agg(
+        F.min_by("later", F.when(F.col("later").isNotNull(), F.col("at"))).alias("first"))
+    after = Window.partitionBy("pool_address").orderBy(F.desc("hour")).rowsBetween(
+        Window.unboundedPreceding, -1)
+    hours = hours.select("pool_address", "hour", F.last("first", True).over(after).alias("next"))
+    marked = line.withColumn("later", F.last("later", True).over(back)).where("rate IS NOT NULL").join(
+        hours, ["pool_address", "hour"])
+    move = (F.coalesce("later", "next") / F.col("rate") - 1) * F.col("side")
+    return marked.withColumn("move", move).groupBy("pool_address", "flow_source").agg(
+        F.count(F.lit(1)).alias("swaps"), F.count("move").alias("marked"),
+        F.avg("move").alias("mean_markout"),
+        (F.sum(F.col("move") * F.col("size0"))
+         / F.sum(F.when(F.col("move").isNotNull(), F.col("size0")))).alias("weighted_markout"))

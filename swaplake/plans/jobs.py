@@ -170,6 +170,14 @@ def trader_activity(spark: SparkSession, sf_dir: str) -> DataFrame:
     return hexed(reports.trader_activity(facts_of(t, gas=False, labels=False), t.tokens))
 
 
+def trader_retention(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return reports.trader_retention(target_swaps(_tables(spark, sf_dir).raw_swaps))
+
+
+def flow_markouts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return hexed(reports.flow_markouts(facts_of(_tables(spark, sf_dir), gas=False)))
+
+
 def contract_share_daily(spark: SparkSession, sf_dir: str) -> DataFrame:
     return reports.contract_share_daily(facts_of(_tables(spark, sf_dir), gas=False))
 
@@ -434,6 +442,11 @@ def pool_liquidity_daily(spark: SparkSession, sf_dir: str) -> DataFrame:
     return hexed(logs.pool_liquidity_daily(events))
 
 
+def liquidity_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
+    events, _ = logs.decode_liquidity_events(_tables(spark, sf_dir).swap_logs)
+    return hexed(logs.liquidity_profile(events))
+
+
 def ingest_swap_responses(spark: SparkSession, sf_dir: str) -> DataFrame:
     t = _tables(spark, sf_dir)
     root = new_state_dir(spark, "responses")

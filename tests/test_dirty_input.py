@@ -8,6 +8,7 @@ from decimal import Decimal
 
 from swaplake.functions.hex import from_hex
 from swaplake.functions.sums import exact_sum
+from swaplake.operators import logs
 from swaplake.operators.reports import top_traders, trader_totals
 from swaplake.sources.responses import parse_responses, type_elements
 
@@ -60,3 +61,20 @@ def test_trader_totals_without_broadcasts(spark):
              for r in trader_totals(swaps, labels).collect()}
     assert found == {b"r": ("Router", 50, 50), b"a": ("Other", 70, 1)}
     assert [bytes(r.trader) for r in top_traders(swaps, labels).collect()] == [b"a", b"r"]
+
+
+def test_liquidity_profile_against_a_sum_per_tick(spark):
+    big = Decimal(9 * 10**37)
+    rows = [("a", 0, 10, Decimal(5)), ("a", -5, 3, Decimal(7)), ("a", 20, 30, Decimal(-2)),
+            ("a", 4, 4, Decimal(9)), ("a", 9, 1, Decimal(9)),  # no range: left out
+            ("b", 0, 2, big), ("b", 0, 2, big), ("b", 0, 2, -big)]
+    events = spark.createDataFrame(
+        rows, "pool_address string, tick_lower int, tick_upper int, liquidity_delta decimal(38,0)")
+    expected = []
+    for pool in "ab":
+        own = [r for r in rows if r[0] == pool and r[1] < r[2]]
+        ends = sorted({t for r in own for t in r[1:3]})
+        expected += [(pool, x, y, Decimal(sum(int(r[3]) for r in own if r[1] <= x < r[2])))
+                     for x, y in zip(ends, ends[1:], strict=False)]
+    found = logs.liquidity_profile(events).orderBy("pool_address", "tick_from").collect()
+    assert [tuple(r) for r in found] == expected
