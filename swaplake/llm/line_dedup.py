@@ -1,39 +1,43 @@
 """Removing repeated lines, also those that differ a little.
 
-Lines are normalised and get a 64-bit SimHash, in which like lines differ in few
-bits. The hash is cut into five blocks; if at most three bits differ, two blocks
-at least are equal, so the ten pairs of blocks serve as join keys. Pairs within
-that distance are kept if their edit similarity is high enough. Of each connected
-group of lines the first occurrence stays, in the order of documents and lines.
+Lines are normalised and compared through pairs of neighbouring words. A word that
+is changed, added or left out breaks two pairs at most, so of any two lines that
+differ in up to a fifth of their words, the first half of one's pairs, in an order
+common to all lines, holds a pair of the other's first half. These are the join
+keys. Long words come first in that order, as they are rare. Lines that meet are
+kept as alike if their edit similarity is high enough. Of each connected group of
+lines the first occurrence stays, in the order of documents and lines.
 """
 
 from __future__ import annotations
 
 import re
-from itertools import combinations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, functions as F
 
 from swaplake.llm.linking import link, sent_if_small
 from swaplake.llm.staging import staged
 
-MAX_BITS = 3
-BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
 MIN_SIMILARITY = 0.8
 #: Shorter lines, such as headings and greetings, may repeat.
 MIN_WORDS = 5
 _WORD = re.compile(r"\w+")
 _DIGIT = re.compile(r"\d")
+_ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
 class _WordHashes(dict):
+    """The hash of each word, with its length (127 at most) in the lowest seven bits."""
+
     def __missing__(self, word: str) -> int:
         if len(self) > 300_000:
             self.clear()
-        value = self[word] = xxhash.xxh3_64_intdigest(word.encode("utf-8", "replace"))
+        value = xxhash.xxh3_64_intdigest(word.encode("utf-8", "replace"))
+        value = self[word] = value >> 7 << 7 | min(len(word), 127)
         return value
 
 
@@ -42,13 +46,27 @@ def normal_words(line: str) -> list[str]:
     return _WORD.findall(_DIGIT.sub("0", line.lower()))
 
 
-def simhashes(lines: list[list[str]], hashes: dict[str, int]) -> np.ndarray:
-    """The SimHash of each line: a bit is set where most of its words' hashes have it set."""
+def join_keys(lines: list[list[str]], hashes: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
+    """The word pairs that each line may share with a like one, and their number by line.
+
+    Lines within a fifth of the longer one's words differ in at most a quarter of the
+    shorter one's, and each such word breaks two pairs. A pair's repeats count apart.
+    """
     sizes = np.array([len(words) for words in lines])
+    wanted = 2 * (sizes // 4) + 1
     h = np.fromiter((hashes[w] for words in lines for w in words), "u8", sizes.sum())
-    bits = np.unpackbits(h.view("u1").reshape(-1, 8), axis=1, bitorder="little").astype("i4")
-    votes = np.add.reduceat(bits, np.concatenate([[0], np.cumsum(sizes)[:-1]]))
-    return np.packbits(2 * votes > sizes[:, None], axis=1, bitorder="little").view("i8").ravel()
+    line = np.repeat(np.arange(len(lines)), sizes)
+    short = np.uint64(255) - (h[:-1] & np.uint64(127)) - (h[1:] & np.uint64(127))
+    pairs = (h[:-1] * _ODD ^ h[1:]) * _ODD >> np.uint64(8) | short << np.uint64(56)
+    inside = line[:-1] == line[1:]
+    pairs, line = pairs[inside], line[:-1][inside]
+    pairs, at = pairs[np.lexsort((pairs, line))], np.arange(len(pairs))
+    new = np.ones(len(pairs), bool)
+    new[1:] = (pairs[1:] != pairs[:-1]) | (line[1:] != line[:-1])
+    repeat = at - np.maximum.accumulate(np.where(new, at, 0))
+    starts = np.cumsum(sizes - 1) - (sizes - 1)
+    keys = (pairs + repeat.astype("u8") * _ODD)[at - starts[line] < wanted[line]]
+    return keys.view("i8"), wanted
 
 
 def edit_distance(a: str, b: str) -> int:
@@ -101,8 +119,9 @@ def _lines(text: str | None) -> list[tuple[int, list[str], int]]:
 
 
 def _near(a: pd.DataFrame, b: pd.DataFrame) -> np.ndarray:
-    a, b = (x["simhash"].to_numpy().view("u8") for x in (a, b))
-    return np.bitwise_count(a ^ b) <= MAX_BITS
+    """Whether the lengths allow the wanted similarity."""
+    a, b = a["size"].to_numpy(), b["size"].to_numpy()
+    return np.minimum(a, b) >= MIN_SIMILARITY * np.maximum(a, b)
 
 
 def drop_repeated_lines(docs: DataFrame, key: str = "doc_id",
@@ -121,22 +140,27 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id",
     def hashed(batches):
         hashes = _WordHashes()
         for batch in batches:
-            parts = []
-            for doc_id, text in zip(batch["doc_id"].tolist(), batch["text"], strict=True):
-                if found := _lines(text):
-                    at, words, names = zip(*found, strict=True)
-                    parts.append(pd.DataFrame({"doc_id": doc_id, "line": at, "id": names,
-                                               "simhash": simhashes(list(words), hashes)}))
-            if parts:
-                yield pd.concat(parts, ignore_index=True)
-
-    lines = staged(texts.mapInPandas(hashed, "doc_id long, line int, id long, simhash long"), "lines")
-    items = staged(lines.groupBy("id").agg(F.max("simhash").alias("simhash")), "distinct-lines")
-    blocks = [F.shiftrightunsigned("simhash", at).bitwiseAND(F.lit((1 << size) - 1))
-              for at, size in BLOCKS]
-    keys = items.select("id", F.explode(F.array(*[
-        F.shiftleft(F.shiftleft(blocks[a], 13) + blocks[b], 8) + k
-        for k, (a, b) in enumerate(combinations(range(len(BLOCKS)), 2))])).alias("key"))
+            for start in range(0, batch.num_rows, 500):
+                part = batch.slice(start, 500)
+                found = [(doc_id, *line) for doc_id, text in zip(
+                    part["doc_id"].to_pylist(), part["text"].to_pylist(), strict=True)
+                    for line in _lines(text)]
+                if found:
+                    doc_ids, at, words, names = zip(*found, strict=True)
+                    keys, counts = join_keys(list(words), hashes)
+                    ends = np.concatenate([[0], np.cumsum(counts)]).astype("i4")
+                    yield pa.RecordBatch.from_arrays([
+                        pa.array(doc_ids, pa.int64()), pa.array(at, pa.int32()),
+                        pa.array(names, pa.int64()),
+                        pa.array([sum(map(len, w)) + len(w) - 1 for w in words], pa.int32()),
+                        pa.ListArray.from_arrays(pa.array(ends), pa.array(keys))],
+                        ["doc_id", "line", "id", "size", "keys"])
+
+    lines = staged(texts.mapInArrow(
+        hashed, "doc_id long, line int, id long, size int, keys array<long>"), "lines")
+    distinct = staged(lines.select("id", "size", "keys").dropDuplicates(["id"]), "distinct-lines")
+    items = distinct.select("id", "size")
+    keys = distinct.select("id", F.explode("keys").alias("key"))
 
     def verify(pairs: DataFrame) -> DataFrame:
         wanted = staged(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct(),

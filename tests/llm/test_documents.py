@@ -6,8 +6,7 @@ import random
 
 import numpy as np
 
-from swaplake.llm.line_dedup import (MAX_BITS, _WordHashes, drop_repeated_lines,
-                                     edit_distance, simhashes)
+from swaplake.llm.line_dedup import drop_repeated_lines, edit_distance
 from swaplake.llm.linking import components
 from swaplake.llm.main_text import extract_main_text, main_text
 from swaplake.llm.quality_rules import count_text, fit_rules, judge_quality
@@ -108,20 +107,31 @@ def test_vector_links_match_brute_force(spark):
 
 
 def test_repeated_lines_go_once(spark):
-    first, two, hashes = words(60), " ".join(words(30)), _WordHashes()
-    one, changed = " ".join(first), None
-    for k in range(60):  # the edit must leave the hash near enough, as most small ones do
-        edit = [*first[:k], "other", *first[k + 1:]]
-        a, b = (int(h) for h in simhashes([first, edit], hashes))
-        if ((a ^ b) % 2**64).bit_count() <= MAX_BITS:
-            changed = " ".join(edit).upper() + " !"
-    assert changed
+    first, two = words(60), " ".join(words(30))
+    one, changed = " ".join(first), " ".join([*first[:20], "other", *first[21:]]).upper() + " !"
     docs = [(1, f"{one}\nHi there"), (2, f"Hi there\n{changed}\n{two}"), (3, two), (4, None), (5, "")]
     found = drop_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()
     assert {r.doc_id: (r.text, r.n_removed) for r in found} == {
         1: (docs[0][1], 0), 2: (f"Hi there\n{two}", 1), 3: ("", 1), 4: (None, 0), 5: ("", 0)}
 
 
+def test_changed_lines_of_any_length_are_found(spark):
+    docs, expected = [], {}
+    for n in (5, 6, 8, 12, 20, 50, 100):
+        for _ in range(12):
+            line = words(n)
+            docs.append((len(docs), " ".join(line)))
+            copy = list(line)
+            for at in DRAW.sample(range(n), n // 5):
+                copy[at] = DRAW.choice(VOCABULARY)
+            a, b = " ".join(line), " ".join(copy)
+            docs.append((len(docs), b))
+            expected[len(docs) - 1] = int(len(a) - edit_distance(a, b) >= 0.8 * len(a))
+    found = drop_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert sum(expected.values()) > 60
+    assert {r.doc_id: r.n_removed for r in found} == {i: expected.get(i, 0) for i, _ in docs}
+
+
 def test_edit_distance():
     assert [edit_distance(*p) for p in (("", ""), ("abc", ""), ("kitten", "sitting"), ("ab", "ba"))] \
         == [0, 3, 3, 2]
