@@ -23,7 +23,7 @@ from swaplake.llm.linking import link, sent_if_small
 from swaplake.llm.staging import staged
 
 MIN_SIMILARITY = 0.8
-#: Shorter lines, such as headings and greetings, may repeat.
+#: Shorter lines, such as headings and greetings, are alike only if they are equal.
 MIN_WORDS = 5
 _WORD = re.compile(r"\w+")
 _DIGIT = re.compile(r"\d")
@@ -53,7 +53,7 @@ def join_keys(lines: list[list[str]], hashes: dict[str, int]) -> tuple[np.ndarra
     shorter one's, and each such word breaks two pairs. A pair's repeats count apart.
     """
     sizes = np.array([len(words) for words in lines])
-    wanted = 2 * (sizes // 4) + 1
+    wanted = np.where(sizes > 0, 2 * (sizes // 4) + 1, 0)
     h = np.fromiter((hashes[w] for words in lines for w in words), "u8", sizes.sum())
     line = np.repeat(np.arange(len(lines)), sizes)
     short = np.uint64(255) - (h[:-1] & np.uint64(127)) - (h[1:] & np.uint64(127))
@@ -64,7 +64,8 @@ def join_keys(lines: list[list[str]], hashes: dict[str, int]) -> tuple[np.ndarra
     new = np.ones(len(pairs), bool)
     new[1:] = (pairs[1:] != pairs[:-1]) | (line[1:] != line[:-1])
     repeat = at - np.maximum.accumulate(np.where(new, at, 0))
-    starts = np.cumsum(sizes - 1) - (sizes - 1)
+    own = np.maximum(sizes - 1, 0)
+    starts = np.cumsum(own) - own
     keys = (pairs + repeat.astype("u8") * _ODD)[at - starts[line] < wanted[line]]
     return keys.view("i8"), wanted
 
@@ -108,12 +109,16 @@ def similar(a: str, b: str) -> bool:
 
 
 def _lines(text: str | None) -> list[tuple[int, list[str], int]]:
-    """Position, words and identity of the lines that are long enough to be compared."""
+    """Position, words and identity of all lines but blank ones; short lines have no words."""
     found = []
     for at, line in enumerate((text or "").split("\n")):
         words = normal_words(line)
-        if len(words) >= MIN_WORDS:
-            name = " ".join(words).encode("utf-8", "replace")
+        if len(words) < MIN_WORDS:
+            words, name = [], " ".join(line.lower().split())
+        else:
+            name = " ".join(words)
+        if name:
+            name = name.encode("utf-8", "replace")
             found.append((at, words, xxhash.xxh3_64_intdigest(name) - 2**63))
     return found
 
@@ -129,7 +134,8 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id",
     """Take repeated lines out of ``text`` and add ``n_removed``, their number.
 
     All documents stay; one whose lines all stand elsewhere has an empty text. Lines
-    under five words are never removed. Null texts stay null, rows without an id
+    under five words go only if they are equal but for case and spacing; blank lines
+    stay. Null texts stay null, rows without an id
     keep their text, rows with the same id count as one document, and a column
     named ``n_removed`` is replaced.
     """

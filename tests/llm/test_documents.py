@@ -112,7 +112,15 @@ def test_repeated_lines_go_once(spark):
     docs = [(1, f"{one}\nHi there"), (2, f"Hi there\n{changed}\n{two}"), (3, two), (4, None), (5, "")]
     found = drop_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()
     assert {r.doc_id: (r.text, r.n_removed) for r in found} == {
-        1: (docs[0][1], 0), 2: (f"Hi there\n{two}", 1), 3: ("", 1), 4: (None, 0), 5: ("", 0)}
+        1: (docs[0][1], 0), 2: (two, 2), 3: ("", 1), 4: (None, 0), 5: ("", 0)}
+
+
+def test_an_exact_copy_leaves_no_short_lines(spark):
+    text = f"Title 1\n\n{' '.join(words(20))}\n* * *\nAll rights reserved."
+    docs = [(1, text), (2, text), (3, "Title 2\nall  rights reserved.")]
+    found = drop_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.text, r.n_removed) for r in found} == {
+        1: (text, 0), 2: ("", 4), 3: ("Title 2", 1)}
 
 
 def test_changed_lines_of_any_length_are_found(spark):
