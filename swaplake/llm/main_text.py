@@ -3,14 +3,16 @@
 Article text and page furniture sit at different places of a page's tree. The
 text blocks of a page are grouped by their tag path from the root to the leaf.
 Each path gets a ratio: its text outside links times its punctuation, both per
-block. Ratios are smoothed over neighbouring blocks in page order, fused over
-the paths that share a container, and containers well above the rest are taken.
-Blocks whose path says what they are, such as ``nav`` or a class ``cookie``,
-never count as content.
+block. Ratios are smoothed over neighbouring blocks in page order and fused over
+the paths that share a container. The containers well above the rest show where
+the article's root is, and everything below it is taken, short lists and tables
+too. Blocks whose path says what they are, such as ``nav`` or a class ``cookie``,
+and containers that hold mostly links never count as content.
 """
 
 from __future__ import annotations
 
+import os
 import re
 from html.parser import HTMLParser
 
@@ -37,8 +39,11 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: A new element of this kind ends an open one of the listed kinds.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
         "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
+#: Elements that are a part of an article, never all of it.
+PARTS = frozenset("section blockquote ul ol li dl dd table thead tbody tfoot tr td figure details "
+                  "p pre".split())
 MARKS = re.compile(r"[.,;:!?…。，；：！？]")
-#: A container is content if its score is at least this share of the best one.
+#: A container is content if its score or ratio is at least this share of the best one's.
 SHARE_OF_BEST = 0.25
 
 
@@ -130,10 +135,20 @@ def main_text(html: str | None) -> str:
     # an article's heading or intro may stand a level above or below its paragraphs
     roots = {w[:k + 1] for w in chosen for k, name in enumerate(w)
              if name.split(".")[0] in ("article", "main")}
+    if chosen and not roots:
+        top = max(fused, key=fused.get)
+        level = max(r for (where, _), r in ratio.items() if where == top)
+        like = chosen | {where for (where, _), r in ratio.items() if r >= SHARE_OF_BEST * level}
+        root = tuple(os.path.commonprefix(list(like)))
+        while root and root[-1].split(".")[0] in PARTS:
+            root = root[:-1]
+        roots = {root}
+    linked: dict[tuple, int] = {}
+    for where, _, text, links in blocks:
+        linked[where] = linked.get(where, 0) + 2 * links - len(text)
     return "\n".join(
-        text for where, _, text, links in blocks
-        if where in chosen and 2 * links <= len(text)
-        or any(where[:len(r)] == r for r in roots) and 2 * links <= len(text))
+        text for where, _, text, _ in blocks
+        if linked[where] <= 0 and (where in chosen or any(where[:len(r)] == r for r in roots)))
 
 
 def extract_main_text(pages: DataFrame, html_column: str = "html") -> DataFrame:
