@@ -46,6 +46,9 @@ AS_OF = dt.datetime(2026, 7, 30, 0, 0, 0)
 FRESHNESS_HOURS = 24.0
 MIN_CODE_BYTES = 3
 
+# Swaps on a full page of the query API.
+API_PAGE_SWAPS = 50
+
 # The fifteen fact columns, in export order.
 FACT_COLUMNS = (
     "block_time", "tx_hash", "log_index", "pool_address", "token0", "token1",

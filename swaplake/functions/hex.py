@@ -43,15 +43,6 @@ def from_hex(col: Column | str, n_bytes: int | None = None) -> Column:
     return F.when(is_hex_of(col, n_bytes), F.unhex(text))
 
 
-def hex_literal(value: str) -> Column:
-    """A bytes literal from hex text in any accepted form."""
-    text = value.strip().lower()
-    for p in ("0x", "\\x"):
-        if text.startswith(p):
-            text = text[len(p):]
-    return F.lit(bytes.fromhex(text))
-
-
 def hex_bytes(value: str) -> bytes:
     """Python bytes from hex text in any accepted form."""
     text = value.strip().lower()
@@ -59,9 +50,3 @@ def hex_bytes(value: str) -> bytes:
         if text.startswith(p):
             text = text[len(p):]
     return bytes.fromhex(text)
-
-
-def with_hex_ids(df, columns):
-    """Replace the named binary columns by lower-case hex text, in place."""
-    cols = set(columns)
-    return df.select([to_hex(c).alias(c) if c in cols else F.col(c) for c in df.columns])

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-
 _UNIT = "100000000000000000000BD"
 
 
@@ -16,9 +15,18 @@ def halves(name: str) -> tuple[Column, Column]:
 
 
 def whole(high: Column, low: Column) -> Column:
-    """The number whose halves, or sums of halves, are given."""
-    return (high.cast("decimal(38,0)") * F.expr(_UNIT) + low.cast("decimal(38,0)")).cast(
-        "decimal(38,0)")
+    """The number whose halves, or sums of halves, are given.
+
+    The lower part is carried over and given the sign of the upper one first, so
+    no step is larger than the number itself.
+    """
+    unit = F.expr(_UNIT)
+    upper = high.cast("decimal(38,0)") + F.call_function("div", low, unit)
+    lower = (low % unit).cast("decimal(38,0)")
+    borrow = (F.when((upper > 0) & (lower < 0), F.lit(1)).when((upper < 0) & (lower > 0), F.lit(-1))
+              .otherwise(F.lit(0)))
+    upper, lower = upper - borrow, lower + borrow * unit
+    return (upper.cast("decimal(18,0)") * unit).cast("decimal(38,0)") + lower
 
 
 def exact_sum(name: str) -> Column:

@@ -40,9 +40,3 @@ def lag_hours(later: Column | str, earlier: Column | str) -> Column:
 def run_stamp(as_of: dt.date | dt.datetime) -> str:
     """The ``yyyyMMdd`` stamp that names a run's outputs."""
     return as_of.strftime("%Y%m%d")
-
-
-def date_spine(spark, start: dt.date, end: dt.date, name: str = "day"):
-    """One row per day from ``start`` to ``end`` inclusive."""
-    return spark.range(1).select(
-        F.explode(F.sequence(F.lit(start), F.lit(end))).alias(name))

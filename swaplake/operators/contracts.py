@@ -17,7 +17,6 @@ from pyspark.sql import types as T
 from swaplake.constants import MIN_CODE_BYTES, SEED_LABELS
 from swaplake.functions.hex import hex_bytes
 from swaplake.functions.time import ts_literal
-from swaplake.schemas import ADDRESS_LABELS
 
 LABEL_COLUMNS = ("address", "label", "flow_source", "is_contract", "created_at", "updated_at")
 
@@ -115,7 +114,3 @@ def seed_labels(address_labels: DataFrame, seeds: DataFrame, as_of: dt.datetime)
              .join(address_labels.select("address"), "address", "left_anti"))
     return fresh.select("address", "label", "flow_source", "is_contract",
                         now.alias("created_at"), now.alias("updated_at"))
-
-
-def empty_labels(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], ADDRESS_LABELS)

@@ -1,30 +1,20 @@
 """Transaction gas: pending lookups and receipt fetches.
 
 Pending transactions are the distinct hashes of landed swaps without a gas
-row (``left_anti``, never a left join plus NULL test). A lookup is either a
-join to a receipts table or, for a live node, ``mapInPandas`` over the
-pending keys with an injected, read-only fetcher; ``repartition`` bounds the
-number of concurrent callers and a failed lookup yields no row, so the
-transaction stays pending for the next run.
+row (``left_anti``, never a left join plus NULL test). A lookup is a join to a
+receipts table, or to the replies of a chain node (``sources.node_replies``);
+one that fails yields no row, so the transaction stays pending for the next run.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Iterable, Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from swaplake.functions.time import ts_literal
 
-RECEIPT_SCHEMA = T.StructType([
-    T.StructField("tx_hash", T.BinaryType()), T.StructField("gas_used", T.LongType()),
-    T.StructField("gas_price", T.LongType()),
-])
-
 
 def pending_receipts(raw_swaps: DataFrame, tx_gas: DataFrame, n: int | None = None) -> DataFrame:
     """Distinct landed transactions with no stored gas row; with ``n`` the
@@ -45,56 +35,3 @@ def fetch_tx_gas(pending: DataFrame, receipts: DataFrame) -> DataFrame:
 def new_gas_rows(found: DataFrame, as_of: dt.datetime) -> DataFrame:
     return found.select("tx_hash", F.col("gas_used").cast("long"), F.col("gas_price").cast("long"),
                         ts_literal(as_of).alias("created_at"))
-
-
-def fetch_with(pending: DataFrame, fetcher: Callable[[list[bytes]], Iterable[tuple]],
-               parallelism: int = 8, batch_size: int = 100) -> DataFrame:
-    """Look up each pending hash with ``fetcher`` on the executors.
-
-    ``fetcher(hashes)`` returns ``(tx_hash, gas_used, gas_price)`` tuples for
-    the hashes it could resolve; misses and errors are left out. At most
-    ``parallelism`` tasks call it at once. The fetcher must be read-only, as
-    a retried task calls it again.
-    """
-    def lookup(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            hashes = list(batch["tx_hash"])
-            for start in range(0, len(hashes), batch_size):
-                try:
-                    rows = list(fetcher(hashes[start:start + batch_size]))
-                except Exception:
-                    rows = []
-                yield pd.DataFrame(rows, columns=["tx_hash", "gas_used", "gas_price"])
-
-    return (pending.select("tx_hash").repartition(parallelism)
-            .mapInPandas(lookup, RECEIPT_SCHEMA))
-
-
-class JsonRpcReceipts:
-    """A fetcher for ``fetch_with`` that asks a JSON-RPC node for receipts
-    (``eth_getTransactionReceipt``); ``gasUsed`` and ``effectiveGasPrice``
-    become gas_used and gas_price."""
-
-    def __init__(self, url: str, timeout: float = 10.0):
-        self.url = url
-        self.timeout = timeout
-
-    def __call__(self, hashes: list[bytes]) -> list[tuple]:
-        import json
-        import urllib.request
-
-        calls = [{"jsonrpc": "2.0", "id": i, "method": "eth_getTransactionReceipt",
-                  "params": ["0x" + bytes(h).hex()]} for i, h in enumerate(hashes)]
-        req = urllib.request.Request(self.url, data=json.dumps(calls).encode(),
-                                     headers={"Content-Type": "application/json"})
-        with urllib.request.urlopen(req, timeout=self.timeout) as resp:
-            answers = json.loads(resp.read())
-        out = []
-        for ans in answers if isinstance(answers, list) else [answers]:
-            receipt = ans.get("result") if isinstance(ans, dict) else None
-            if not receipt or receipt.get("gasUsed") is None:
-                continue
-            price = receipt.get("effectiveGasPrice")
-            out.append((bytes(hashes[ans["id"]]), int(receipt["gasUsed"], 16),
-                        int(price, 16) if price else None))
-        return out

@@ -7,27 +7,34 @@ session's checkpoint folder (see ``swaplake.session``).
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from swaplake.constants import AS_OF, HOOKED_POOL, STATIC_PRICES, TARGET_POOLS
+from swaplake.constants import API_PAGE_SWAPS, AS_OF, HOOKED_POOL, STATIC_PRICES, TARGET_POOLS
 from swaplake.functions.hex import to_hex
+from swaplake.operators import conform as conforming
 from swaplake.operators import contracts, gas, landed, logs, quality, reports
-from swaplake.operators.enrich import swap_facts as enrich_facts, target_swaps
+from swaplake.operators.changes import change_table
+from swaplake.operators.enrich import filter_pools, swap_facts as enrich_facts, target_swaps
 from swaplake.operators.pools import pool_metadata as describe_pool
 from swaplake.operators.pools import pool_tokens as resolve_pool_tokens
+from swaplake.operators.sizing import matching
 from swaplake.operators.snapshot import compare_paths, snapshot_facts as snapshot_rows
 from swaplake.operators.snapshot import write_snapshot
-from swaplake.plans import refresh
+from swaplake.plans import next_day, refresh
 from swaplake.session import apply_conf, new_state_dir
 from swaplake.sources import export as export_io
 from swaplake.sources.label_sheet import parse_label_sheet
-from swaplake.sources.responses import first_delivery, split_tagged, tag_responses
+from swaplake.sources.node_replies import lookup_outcomes
+from swaplake.sources.paged_replies import good_pages, page_runs, pages_to_land
+from swaplake.sources.responses import first_delivery, split_tagged, swap_elements, tag_responses
 from swaplake.sources.responses import type_elements
-from swaplake.sources.tables import Tables
+from swaplake.sources.tables import Tables, scan_table, table_path
 from swaplake.streaming import streams
 
 
@@ -86,6 +93,42 @@ def daily_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
                                  t.token_prices, AS_OF)
 
 
+def next_day_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The daily refresh of the history, then that of the next day on what has
+    arrived and changed since; returns the fact table with the run of each row."""
+    t = _tables(spark, sf_dir)
+    root = new_state_dir(spark, "next_day")
+    state = refresh.RefreshState.create(spark, root, t.address_labels, t.tx_gas, sf_dir)
+    state = replace(state, facts=next_day.run_fact_store(spark, f"{root}/run_facts"))
+    runs = [refresh.daily_refresh(spark, state, t.raw_swaps, t.receipts, t.account_code,
+                                      t.token_prices, AS_OF, run=1),
+                next_day.refresh_next_day(spark, state, t.raw_swaps,
+                                          next_day.NewDay(t.next_swaps, t.next_changes), t.receipts,
+                                          t.account_code, t.token_prices,
+                                          AS_OF + dt.timedelta(days=1), run=2)]
+    for report in runs:
+        stopped = report.where("row_count IS NULL").first()
+        if stopped:
+            raise RuntimeError(f"the refresh stopped at step {stopped['step']}")
+    return hexed(state.facts.read())
+
+
+def refresh_day_sums(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Stored sums per pool and day over two daily runs; the second renews only
+    the days that it adds facts to."""
+    t = _tables(spark, sf_dir)
+    root = new_state_dir(spark, "day_sums")
+    facts = next_day.run_fact_store(spark, f"{root}/facts")
+    sums = next_day.day_sum_store(spark, f"{root}/sums")
+    refresh.insert_facts(facts, facts_of(t, gas=False, labels=False).withColumn("run", F.lit(1)))
+    next_day.renew_day_sums(sums, facts, t.tokens, 1)
+    next_day.insert_day_facts(facts, t.raw_swaps, t.next_swaps, 2, t.tx_gas,
+                              change_table(t.token_prices, t.next_changes, "price"),
+                              t.address_labels, gas=False, labels=False)
+    next_day.renew_day_sums(sums, facts, t.tokens, 2)
+    return hexed(sums.read())
+
+
 def snapshot_facts(spark: SparkSession, sf_dir: str) -> DataFrame:
     t = _tables(spark, sf_dir)
     labels, _ = parse_label_sheet(t.label_sheet)
@@ -240,6 +283,23 @@ def conform_raw_swaps(spark: SparkSession, sf_dir: str) -> DataFrame:
     return hexed(conformed)
 
 
+def conform_stores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write the accepted and the rejected rows of the gas, label and fact tables
+    apart; returns the NULLs and breaches of every declared column."""
+    t = _tables(spark, sf_dir)
+    root = new_state_dir(spark, "conform_stores")
+    # read with the columns the files have: one that is absent is filled, a NULL is not
+    rows = {name: scan_table(spark, table_path(sf_dir, name)) for name in ("tx_gas", "address_labels")}
+    counts = []
+    for name, declared in conforming.stored_tables(AS_OF).items():
+        judged = conforming.conform(rows[name] if name in rows else facts_of(t), declared)
+        (judged.withColumn("accepted", F.col("faults").isNull())
+         .write.partitionBy("accepted").parquet(f"{root}/{name}"))
+        written = spark.read.schema(judged.schema).parquet(f"{root}/{name}")
+        counts.append(conforming.count_breaches(written, declared, name))
+    return reduce(DataFrame.unionByName, counts)
+
+
 def dedupe_raw_swaps(spark: SparkSession, sf_dir: str) -> DataFrame:
     return hexed(landed.dedupe_raw_swaps(_tables(spark, sf_dir).raw_swaps))
 
@@ -368,6 +428,19 @@ def backfill_gas(spark: SparkSession, sf_dir: str) -> DataFrame:
     return hexed(store.read())
 
 
+def fetch_receipts_live(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Settle the pending transactions by the node's replies: store the gas found and
+    return one outcome per transaction, with those to be tried again."""
+    t = _tables(spark, sf_dir)
+    root = new_state_dir(spark, "node_lookups")
+    store = refresh.gas_store(spark, f"{root}/gas", f"{sf_dir}/tx_gas.parquet")
+    pending = gas.pending_receipts(t.raw_swaps, store.read())
+    lookup_outcomes(pending, t.node_replies).write.parquet(f"{root}/outcomes")
+    outcomes = spark.read.parquet(f"{root}/outcomes")
+    store.append(gas.new_gas_rows(outcomes.where("outcome = 'found'"), AS_OF))
+    return hexed(outcomes)
+
+
 def pending_addresses(spark: SparkSession, sf_dir: str) -> DataFrame:
     t = _tables(spark, sf_dir)
     return hexed(contracts.pending_addresses(t.raw_swaps, t.address_labels))
@@ -463,6 +536,23 @@ def ingest_swap_responses(spark: SparkSession, sf_dir: str) -> DataFrame:
     return hexed(store.read())
 
 
+def pull_swaps_api(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Land the swaps of complete target-pool requests as files; returns every such
+    request with its pages, landed swaps or first missing page."""
+    t = _tables(spark, sf_dir)
+    root = new_state_dir(spark, "api_pull")
+    requests = filter_pools(t.api_requests, TARGET_POOLS)
+    good_pages(matching(t.api_replies, requests, ["request_id"])).write.parquet(f"{root}/pages")
+    pages = spark.read.parquet(f"{root}/pages")
+    runs = page_runs(requests, pages, API_PAGE_SWAPS)
+    landing = pages_to_land(runs, pages).withColumnRenamed("request_id", "response_id")
+    swaps, rejects = type_elements(swap_elements(landing))
+    rejects.write.parquet(f"{root}/rejects")
+    store = refresh.landed_store(spark, f"{root}/landed")
+    store.insert_if_absent(first_delivery(swaps), ["tx_hash", "log_index"])
+    return hexed(runs)
+
+
 # -- streams ------------------------------------------------------------------
 
 def stream_swaps(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -17,23 +17,27 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from swaplake.constants import TARGET_POOLS
+from swaplake.functions.hex import to_hex
 from swaplake.functions.time import ts_literal
 from swaplake.operators import contracts, gas
+from swaplake.operators.conform import conform, stored_tables
 from swaplake.operators.enrich import (SWAP_COLUMNS, filter_pools, project_facts,
                                        with_daily_prices, with_labels)
 from swaplake.operators.firsts import first_by
 from swaplake.operators.enrich import swap_facts as enrich_facts
+from swaplake.operators.sizing import absent_from
 from swaplake.plans.store import VersionedTable
 from swaplake.schemas import ADDRESS_LABELS, RAW_SWAPS, SWAP_FACTS, TOKEN_PRICES, TX_GAS
 from swaplake.sources import export as export_io
+from swaplake.sources.label_sheet import compare_labels, parse_label_sheet
 
 FACT_KEY = ("tx_hash", "log_index")
 
@@ -202,16 +206,21 @@ def backfill_gas(store: VersionedTable, raw_swaps: DataFrame, receipts: DataFram
     return store.insert_if_absent(found, ["tx_hash"])
 
 
+def overwrite_labels(store: VersionedTable, merged: DataFrame, note: str | None = None) -> int:
+    """Write a merged label table as a new version; returns its changed rows,
+    counted while they are written."""
+    seen = Observation()
+    counted = merged.observe(seen, F.count_if("_changed").alias("changed"))
+    store.overwrite(counted.drop("_changed"), note)
+    return seen.get["changed"]
+
+
 def mark_contracts(store: VersionedTable, raw_swaps: DataFrame, account_code: DataFrame,
                    as_of: dt.datetime) -> int:
     """Merge contract checks into the label table as a new version; returns
-    rows added or whose flag or flow source changed. The merge reads the
-    current version's immutable folders, so counting it before the write
-    and writing it give the same rows."""
+    rows added or whose flag or flow source changed."""
     merged = contracts.mark_contracts(raw_swaps, store.read(), account_code, as_of)
-    changed = merged.where(F.col("_changed")).count()
-    store.overwrite(merged.drop("_changed"))
-    return changed
+    return overwrite_labels(store, merged, store.note())
 
 
 def seed_labels(store: VersionedTable, seeds: DataFrame, as_of: dt.datetime) -> int:
@@ -219,6 +228,28 @@ def seed_labels(store: VersionedTable, seeds: DataFrame, as_of: dt.datetime) ->
     return store.insert_if_absent(fresh, ["address"])
 
 
+def import_labels(store: VersionedTable, sheet: DataFrame, rejects_path: str,
+                  as_of: dt.datetime) -> DataFrame:
+    """Add the label file's new addresses to the stored labels and report how file
+    and stored rows compare, one row per accepted address.
+
+    Malformed and repeated addresses, and rows with overlong text, are written to
+    ``rejects_path`` with a reason. Stored rows never change.
+    """
+    labels, rejects = parse_label_sheet(sheet)
+    judged = conform(labels, stored_tables(as_of)["address_labels"])
+    accepted = judged.where(F.col("faults").isNull())
+    overlong = judged.where(F.col("faults").isNotNull()).select(
+        to_hex("address").alias("address"), "label", "flow_source",
+        F.col("is_contract").cast("string"), F.lit("overlong_text").alias("reject_reason"))
+    rejects.unionByName(overlong).write.parquet(rejects_path)
+    # the report compares with the version before the new rows
+    report = compare_labels(accepted, store.read())
+    fresh = absent_from(accepted, store.read(), ["address"])
+    store.append(fresh.withColumn("updated_at", ts_literal(as_of)))
+    return report
+
+
 @dataclass
 class RefreshState:
     """Stored tables of the daily refresh under one root."""
@@ -245,28 +276,10 @@ class RefreshState:
 REFRESH_REPORT = "step string, row_count bigint"
 
 
-def daily_refresh(spark: SparkSession, state: RefreshState, raw_swaps: DataFrame,
-                  receipts: DataFrame, account_code: DataFrame, token_prices: DataFrame,
-                  as_of: dt.datetime, pool_ids: Iterable[str] = TARGET_POOLS) -> DataFrame:
-    """Run the steps in order, each seeing the writes before it; stop at the
-    first failing step (its row count is NULL, its error goes to the log and
+def run_steps(spark: SparkSession, steps: list[tuple[str, Callable[[], int]]]) -> DataFrame:
+    """Run named steps in order, each seeing the writes before it; stop at the
+    first failing one (its row count is NULL, its error goes to the log and
     later steps are absent)."""
-    def facts_step() -> int:
-        facts = enrich_facts(swaps_to_enrich(state.facts, raw_swaps, pool_ids), state.gas.read(),
-                             state.prices.read(), state.labels.read(), pool_ids)
-        return insert_facts(state.facts, facts)
-
-    def export_step() -> int:
-        path = export_io.write_export(state.facts.read(), state.export_root, as_of)
-        return export_io.read_export_text(spark, path).count()
-
-    steps = [
-        ("prices", lambda: state.prices.overwrite(token_prices)),
-        ("labels", lambda: mark_contracts(state.labels, raw_swaps, account_code, as_of)),
-        ("gas", lambda: backfill_gas(state.gas, raw_swaps, receipts, as_of)),
-        ("facts", facts_step),
-        ("export", export_step),
-    ]
     report = []
     for name, step in steps:
         try:
@@ -276,3 +289,29 @@ def daily_refresh(spark: SparkSession, state: RefreshState, raw_swaps: DataFrame
             report.append((name, None))
             break
     return spark.createDataFrame(report, REFRESH_REPORT)
+
+
+def export_facts(spark: SparkSession, state: RefreshState, as_of: dt.datetime) -> int:
+    """Write the dated export of the whole fact table; returns its data lines."""
+    path = export_io.write_export(state.facts.read(), state.export_root, as_of)
+    return export_io.read_export_text(spark, path).count()
+
+
+def daily_refresh(spark: SparkSession, state: RefreshState, raw_swaps: DataFrame,
+                  receipts: DataFrame, account_code: DataFrame, token_prices: DataFrame,
+                  as_of: dt.datetime, pool_ids: Iterable[str] = TARGET_POOLS,
+                  run: int | None = None) -> DataFrame:
+    """Prices, labels, gas, facts and export. A fact table with a ``run`` column
+    (``plans.next_day``) gets the given number in it."""
+    def facts_step() -> int:
+        facts = enrich_facts(swaps_to_enrich(state.facts, raw_swaps, pool_ids), state.gas.read(),
+                             state.prices.read(), state.labels.read(), pool_ids)
+        return insert_facts(state.facts, facts if run is None else facts.withColumn("run", F.lit(run)))
+
+    return run_steps(spark, [
+        ("prices", lambda: state.prices.overwrite(token_prices)),
+        ("labels", lambda: mark_contracts(state.labels, raw_swaps, account_code, as_of)),
+        ("gas", lambda: backfill_gas(state.gas, raw_swaps, receipts, as_of)),
+        ("facts", facts_step),
+        ("export", lambda: export_facts(spark, state, as_of)),
+    ])

@@ -61,6 +61,25 @@ SWAP_LOGS = _schema(
 SWAP_RESPONSES = _schema(("response_id", T.LongType()), ("fetched_at", TS),
                          ("http_status", T.IntegerType()), ("body", T.StringType()))
 
+# Replies recorded from outside services, one row per attempt.
+NODE_REPLIES = _schema(("tx_hash", B), ("method", T.StringType()), ("attempt", T.IntegerType()),
+                       ("http_status", T.IntegerType()), ("body", T.StringType()))
+
+API_REQUESTS = _schema(("request_id", T.LongType()), ("pool_address", B), ("from_time", TS),
+                       ("to_time", TS))
+
+API_REPLIES = _schema(("request_id", T.LongType()), ("page", T.IntegerType()),
+                      ("attempt", T.IntegerType()), ("fetched_at", TS),
+                      ("http_status", T.IntegerType()), ("body", T.StringType()))
+
+# An ordered log of changes to receipts, labels and prices.
+CHANGES = _schema(
+    ("change_id", T.LongType()), ("changed_at", TS), ("kind", T.StringType()), ("id", B),
+    ("gas_used", T.LongType()), ("gas_price", T.LongType()), ("label", T.StringType()),
+    ("flow_source", T.StringType()), ("is_contract", T.BooleanType()),
+    ("price_date", T.DateType()), ("price_usd", PRICE),
+)
+
 SWAP_FACTS = _schema(
     ("block_time", TS), ("tx_hash", B), ("log_index", T.IntegerType()), ("pool_address", B),
     ("token0", B), ("token1", B), ("amount0", AMOUNT), ("amount1", AMOUNT),
@@ -81,10 +100,9 @@ TABLES = {
     "tokens": TOKENS,
     "swap_logs": SWAP_LOGS,
     "swap_responses": SWAP_RESPONSES,
-}
-
-# Binary columns of each table that are shown as lower-case hex text.
-BINARY_COLUMNS = {
-    name: [f.name for f in schema.fields if isinstance(f.dataType, T.BinaryType)]
-    for name, schema in {**TABLES, "swap_facts": SWAP_FACTS}.items()
+    "node_replies": NODE_REPLIES,
+    "api_requests": API_REQUESTS,
+    "api_replies": API_REPLIES,
+    "next_swaps": RAW_SWAPS,
+    "next_changes": CHANGES,
 }

@@ -11,17 +11,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swaplake.functions.hex import is_hex_of, normalize_hex
-from swaplake.operators.sizing import broadcast_if_small
+from swaplake.operators.sizing import broadcast_if_small, matching
 from swaplake.schemas import LABEL_SHEET
 
 
 def read_label_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read the label file with an explicit all-text schema and a header.
-    Surrounding spaces are kept here and handled by ``parse_label_sheet``."""
-    return (spark.read.schema(LABEL_SHEET)
-            .option("header", True).option("enforceSchema", False)
-            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+    """Read the label file with an explicit all-text schema and a header line.
+
+    Quoted text keeps its commas, quotes (written twice), line breaks and outer
+    spaces; an empty field is NULL, quoted or not. Records may span lines, so one
+    task reads one file: a hand-kept file is small.
+    """
+    rows = (spark.read.schema(LABEL_SHEET)
+            .options(header=True, enforceSchema=False, multiLine=True, lineSep="\n", quote='"',
+                     escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
+                     emptyValue="")
             .csv(path))
+    return rows.select([F.nullif(F.col(c), F.lit("")).alias(c) for c in rows.columns])
 
 
 def parse_flag(col: F.Column) -> F.Column:
@@ -56,3 +62,21 @@ def parse_label_sheet(sheet: DataFrame) -> tuple[DataFrame, DataFrame]:
                    "address", "label", "flow_source", "is_contract",
                    F.lit("repeated_address").alias("reject_reason"))))
     return labels, rejects
+
+
+def compare_labels(accepted: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each accepted label row against the stored one of its address: ``outcome``
+    is 'added' without a stored row, 'same' if label, source and flag are equal
+    (text exactly; empty stored text counts as NULL), else 'differs'."""
+    values = ("label", "flow_source", "is_contract")
+    old = stored.select("address", F.struct(
+        F.nullif("label", F.lit("")).alias("label"),
+        F.nullif("flow_source", F.lit("")).alias("flow_source"), "is_contract").alias("_old"))
+    joined = accepted.join(matching(old, accepted, ["address"]), "address", "left")
+    same = F.lit(True)
+    for name in values:
+        same = same & F.col(name).eqNullSafe(F.col(f"_old.{name}"))
+    outcome = (F.when(F.col("_old").isNull(), F.lit("added")).when(same, F.lit("same"))
+               .otherwise(F.lit("differs")))
+    return joined.select("address", outcome.alias("outcome"),
+                         *[F.col(c).alias(f"file_{c}") for c in values])

@@ -8,6 +8,8 @@ fractions and ``NaN`` can be recognised and quarantined rather than rounded.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,24 +31,25 @@ BODY = T.StructType([
 
 ID_WIDTHS = (("tx_hash", 32), ("pool_address", 32), ("token0", 20), ("token1", 20),
              ("sender", 20))
-_INTEGER = r"^[+-]?[0-9]{1,38}$"
+_INTEGER = r"^[+-]?[0-9]{1,38}\z"
+_DATED = r"^[+-]?[0-9]{4,}-"
 
 
-def tag_responses(responses: DataFrame) -> DataFrame:
-    """Each response with its parsed body (``_body``) and the reason it
+def tag_responses(responses: DataFrame, ids: Sequence[str] = ("response_id",)) -> DataFrame:
+    """Each response, named by its ``ids`` columns, with its parsed body (``_body``) and the reason it
     fails (``reason``, NULL for a good response). This is the one pass that
     parses JSON; a job that needs several outputs stores it once."""
     parsed = responses.withColumn("_body", F.from_json("body", BODY, {"mode": "PERMISSIVE"}))
     # inside a list, text after the closing brace makes the whole unparsable
     alone = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), "array<string>")
     has_errors = F.array_contains(F.json_object_keys("body"), "errors")
-    reason = (F.when(F.col("http_status") != 200, F.lit("http_status"))
+    reason = (F.when(~F.col("http_status").eqNullSafe(200), F.lit("http_status"))
               .when(F.col("body").isNull(), F.lit("no_body"))
               .when(F.col("_body").isNull() | F.coalesce(F.size(alone) != 1, F.lit(True)),
                     F.lit("unparsable"))
               .when(has_errors, F.lit("errors"))
               .when(F.col("_body.data.raw_swaps").isNull(), F.lit("no_swap_list")))
-    return parsed.select("response_id", "fetched_at", "http_status", "_body",
+    return parsed.select(*ids, "fetched_at", "http_status", "_body",
                          reason.alias("reason"))
 
 
@@ -55,12 +58,16 @@ def split_tagged(tagged: DataFrame) -> tuple[DataFrame, DataFrame]:
     errors = tagged.where(F.col("reason").isNotNull()).select(
         "response_id", "fetched_at", "http_status", "reason")
     elements = (tagged.where(F.col("reason").isNull())
-                .select("response_id", "fetched_at",
-                        F.explode("_body.data.raw_swaps").alias("e"))
-                # each element by itself: one that is no object spoils no other
-                .withColumn("e", F.from_json("e", SWAP_ELEMENT))
-                .select("response_id", "fetched_at", "e.*"))
-    return elements, errors
+                .select("response_id", "fetched_at", F.col("_body.data.raw_swaps").alias("swaps")))
+    return swap_elements(elements), errors
+
+
+def swap_elements(lists: DataFrame) -> DataFrame:
+    """One row per element of the ``swaps`` lists, its fields as text. Each element
+    is parsed by itself: one that is no object spoils no other."""
+    return (lists.select("response_id", "fetched_at", F.explode("swaps").alias("e"))
+            .withColumn("e", F.from_json("e", SWAP_ELEMENT))
+            .select("response_id", "fetched_at", "e.*"))
 
 
 def parse_responses(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -75,9 +82,11 @@ def type_elements(elements: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(swaps, rejects): typed swaps of valid elements, and invalid elements
     with the first failing field as the reason."""
     ids = {name: from_hex(F.col(name), width) for name, width in ID_WIDTHS}
-    block_time = F.trim("block_time").try_cast("timestamp").cast("timestamp_ntz")
+    # a time without a date would be taken as one of today
+    time_text = F.trim("block_time")
+    block_time = F.when(time_text.rlike(_DATED), time_text.try_cast("timestamp").cast("timestamp_ntz"))
     log_text = F.trim("log_index")
-    log_index = F.when(log_text.rlike(r"^[+-]?[0-9]{1,10}$"), log_text.try_cast("int"))
+    log_index = F.when(log_text.rlike(r"^[+-]?[0-9]{1,10}\z"), log_text.try_cast("int"))
     amounts = {name: F.when(F.trim(name).rlike(_INTEGER), F.trim(name).try_cast("decimal(38,0)"))
                for name in ("amount0", "amount1")}
     checks = [("block_time", block_time), ("tx_hash", ids["tx_hash"]), ("log_index", log_index),

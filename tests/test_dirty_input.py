@@ -51,6 +51,23 @@ def test_sums_may_run_over_on_the_way(spark):
     assert rows.select(exact_sum("v")).first()[0] == 9 * 10**37 - 7
 
 
+def test_sum_fits_though_its_halves_do_not(spark):
+    for sign in (1, -1):
+        values = [sign * 5 * 10**37, sign * 6 * 10**37, -sign * (10**37 + 1)]
+        rows = spark.createDataFrame([(Decimal(v),) for v in values], "v decimal(38,0)")
+        assert rows.select(exact_sum("v")).first()[0] == sum(values)
+
+
+def test_time_without_a_date_and_padded_numbers_are_rejected(spark):
+    bad = [SWAP | {"block_time": "10:00:00"}, SWAP | {"block_time": "T10:00"},
+           SWAP | {"amount0": "5\n"}, SWAP | {"log_index": "5\n"}]
+    elements, _ = parse_responses(responses(spark, json.dumps({"data": {"raw_swaps": [*bad, SWAP]}})))
+    swaps, rejects = type_elements(elements)
+    assert swaps.count() == 1
+    assert sorted(r.reject_reason for r in rejects.collect()) == [
+        "amount0", "block_time", "block_time", "log_index"]
+
+
 def test_trader_totals_without_broadcasts(spark):
     swaps = spark.createDataFrame(
         [(b"r", Decimal(1), Decimal(-1))] * 50 + [(b"a", Decimal(70), Decimal(0))],
