@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from swaplake.llm import bpe, packing, token_files
 from swaplake.llm.line_dedup import drop_repeated_lines
 from swaplake.llm.main_text import extract_main_text
+from swaplake.llm.quality_classifier import fit_quality, score_quality
 from swaplake.llm.quality_rules import fit_rules, judge_quality
 from swaplake.llm.sharding import shard_rows
 from swaplake.llm.shingle_join import link_documents
@@ -86,6 +87,14 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return judge_quality(docs, fit_rules(docs, table(spark, folder, "labels")))
 
 
+def document_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document's quality; a fifth of all ids is held out from training."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = fit_quality(docs, table(spark, folder, "labels"), usable=~held_out)
+    return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Group documents that share 80 % of their five-word shingles."""
     return link_documents(table(spark, folder, "documents"))
