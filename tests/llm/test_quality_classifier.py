@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from swaplake.llm.quality_classifier import (N_FEATURES, estimate_prior, fit_quality, score_quality,
                                              text_features)
@@ -26,7 +27,7 @@ def test_good_and_poor_documents_are_told_apart(spark):
     # marks of poor documents are never read: here they are wrong
     labels = spark.createDataFrame([(i, 1 if i % 3 else 0) for i, p in enumerate(poor) if not p and i < 600],
                                    "doc_id long, quality int")
-    model = fit_quality(docs, labels, usable=docs["doc_id"] < 600)
+    model = fit_quality(docs, labels, usable=F.col("doc_id") < 600)
     assert abs(model.prior - 0.7) < 0.12
     found = {r.doc_id: r.predicted for r in score_quality(docs, model).collect()}
     right = [found[i] == (not poor[i]) for i in range(600, 900)]
