@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from swaplake.llm.staging import staged
 
+#: Rows of traits to a function of two arrays of row positions that gives their likeness.
+Compare = Callable[[pd.DataFrame], Callable[[np.ndarray, np.ndarray], np.ndarray]]
 #: Members of a group that one task compares with as many others.
 BLOCK = 2_000
 #: Rows of two numbers each that may be sent to every task (16 MB).
@@ -126,14 +128,60 @@ def pairs_in_groups(rows: pd.DataFrame, keys: list[str]) -> Iterator[tuple[np.nd
         step += 1
 
 
-def link(keys: DataFrame, items: DataFrame, near: Callable[[pd.DataFrame, pd.DataFrame], np.ndarray],
+def _unsettled(members: DataFrame, joined: DataFrame) -> DataFrame:
+    """(key, id, component) of the groups that hold several components."""
+    members = staged(members.join(joined, "id", "left").withColumn(
+        "component", F.coalesce("component", "id")), "members")
+    mixed = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    return staged(members.join(mixed.where("low <> high").select("key"), "key"), "unsettled")
+
+
+def _search(members: DataFrame, traits: list[str], compare: Compare, every: bool) -> DataFrame:
+    """Candidate pairs (a, b) of different components in each ``key``: for each item the
+    most alike other one, and whether it has ``more``; or ``every`` pair."""
+    block = ["key", "first", "second"]
+
+    def search(batches):
+        for rows in filter(len, whole_groups(batches, block)):
+            part, component = rows["part"].to_numpy(), rows["component"].to_numpy()
+            likeness, mixed = compare(rows[traits]), (rows["first"] != rows["second"]).to_numpy()
+            best, count = np.zeros(len(rows)), np.zeros(len(rows), "i8")
+            partner, pairs = np.zeros(len(rows), "i8"), []
+            for a, b in pairs_in_groups(rows, block):
+                wanted = (component[a] != component[b]) & ~(mixed[a] & (part[a] == part[b]))
+                a, b = a[wanted], b[wanted]
+                if not len(a):
+                    continue
+                score = likeness(a, b)
+                a, b, score = a[score > 0], b[score > 0], score[score > 0]
+                if every:
+                    pairs.append((a, b))
+                    continue
+                for x, y in ((a, b), (b, a)):
+                    count[x] += 1
+                    closer = score > best[x]
+                    best[x[closer]], partner[x[closer]] = score[closer], y[closer]
+            if not every:
+                pairs = [(np.flatnonzero(count), partner[count > 0])]
+            a, b = (np.concatenate([np.zeros(0, "i8"), *[p[k] for p in pairs]]) for k in (0, 1))
+            ids = rows["id"].to_numpy()
+            yield pd.DataFrame({"key": rows["key"].to_numpy()[a], "a": np.minimum(ids[a], ids[b]),
+                                "b": np.maximum(ids[a], ids[b]), "more": (count[a] > 1) | (count[b] > 1)})
+
+    return in_blocks(staged(members, "members"), "key").repartition(*block).sortWithinPartitions(
+        *block).mapInPandas(search, "key long, a long, b long, more boolean")
+
+
+def link(keys: DataFrame, items: DataFrame, compare: Compare,
          verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """(id, component) of all items that link with another.
 
     ``keys`` has (key, id): items that may be alike share a key. ``items`` is a
-    stored table with the id and what ``near`` needs to rule out pairs quickly,
-    without ruling out any that ``verify`` would keep; ``verify`` takes pairs (a, b)
-    and returns those that do link. Repeated rows of ``keys`` do no harm.
+    stored table with the id and traits that rule out pairs quickly: ``compare`` takes rows
+    of traits and returns a function of two arrays of row positions. That gives 0 for pairs
+    that ``verify`` would refuse for sure, else a number that grows with likeness.
+    ``verify`` takes pairs (a, b) and returns those that do link. Repeated rows of ``keys``
+    do no harm.
     """
     group = Window.partitionBy("key").orderBy("id")
     star = staged(keys.select("key", "id", F.first("id").over(group).alias("head"),
@@ -146,45 +194,28 @@ def link(keys: DataFrame, items: DataFrame, near: Callable[[pd.DataFrame, pd.Dat
     def test(batches):
         for batch in batches:
             if len(batch):
-                a, b = (batch[[f"{t}_{s}" for t in traits]].set_axis(traits, axis=1) for s in "ab")
-                yield batch.loc[near(a, b), ["a", "b"]]
+                both = pd.concat([batch[[f"{t}_{s}" for t in traits]].set_axis(traits, axis=1) for s in "ab"],
+                                 ignore_index=True)
+                at = np.arange(len(batch))
+                yield batch.loc[compare(both)(at, at + len(batch)) > 0, ["a", "b"]]
 
     first = star.select(F.col("head").alias("a"), F.col("id").alias("b")).distinct()
     first = first.join(sides[0], "a").join(sides[1], "b").mapInPandas(test, "a long, b long")
     linked = staged(verify(staged(first, "pairs")), "links")
     joined = staged(components(linked), "components")
 
-    members = star.select("key", "id").union(star.select("key", "head").distinct())
-    members = members.join(joined, "id", "left").withColumn(
-        "component", F.coalesce("component", "id"))
-    members = staged(members, "members")
-    unsettled = members.groupBy("key").agg(F.min("component").alias("low"),
-                                           F.max("component").alias("high"))
-    unsettled = staged(unsettled.where("low <> high").select("key"), "unsettled")
-    if unsettled.isEmpty():
-        return joined
-    members = in_blocks(staged(members.join(unsettled, "key").join(items, "id"), "members"), "key")
-    block = ["key", "first", "second"]
-
-    def search(batches):
-        for rows in whole_groups(batches, block):
-            part, component = rows["part"].to_numpy(), rows["component"].to_numpy()
-            ids, traits_of = rows["id"].to_numpy(), rows[traits]
-            mixed = (rows["first"] != rows["second"]).to_numpy()
-            found = set()
-            for a, b in pairs_in_groups(rows, block):
-                wanted = (component[a] != component[b]) & ~(mixed[a] & (part[a] == part[b]))
-                a, b = a[wanted], b[wanted]
-                if len(a):
-                    hit = near(traits_of.iloc[a], traits_of.iloc[b])
-                    found.update(zip(np.minimum(ids[a], ids[b])[hit].tolist(),
-                                     np.maximum(ids[a], ids[b])[hit].tolist(), strict=True))
-            yield pd.DataFrame(sorted(found), columns=["a", "b"], dtype="int64")
-
-    more = members.repartition(*block).sortWithinPartitions(*block).mapInPandas(
-        search, "a long, b long").distinct()
-    more = staged(verify(staged(more, "pairs")), "links")
-    if more.isEmpty():
-        return joined
-    known = joined.select(F.col("id").alias("a"), F.col("component").alias("b"))
-    return staged(components(known.union(more)), "components")
+    members = staged(star.select("key", "id").union(star.select("key", "head").distinct()), "members")
+    left, every = _unsettled(members, joined), False
+    while not left.isEmpty():
+        found = staged(_search(left.join(items, "id"), traits, compare, every), "found")
+        linked = staged(verify(staged(found.select("a", "b").distinct(), "pairs")), "links")
+        news = not linked.isEmpty()
+        if news:
+            known = joined.select(F.col("id").alias("a"), F.col("component").alias("b"))
+            joined = staged(components(known.union(linked)), "components")
+        if every:
+            break
+        # most groups are settled now; in the others, some items had more candidates
+        left, every = _unsettled(left.select("key", "id").join(
+            found.where("more").select("key").distinct(), "key", "left_semi"), joined), True
+    return joined

@@ -8,12 +8,15 @@ must be equal in both. Equal blocks are the join keys. A short dense sketch rule
 out most pairs that meet by chance, and the rest are compared exactly.
 
 A wide block holds few set bits and is stored as the XOR of the hashes of its
-shingles. Blocks without shingles would bring unrelated documents together; they
-are left out where enough other blocks must be equal too.
+shingles. Blocks without shingles would bring unrelated documents together, so none is
+a key by itself. A document with so many of them that it could share nothing else with a
+partner, which then has as many, adds a key for each two of them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
 import xxhash
@@ -25,7 +28,6 @@ from swaplake.llm.staging import staged
 WORDS = 5
 #: Linked: 100 * shared >= PERCENT * all shingles of both.
 PERCENT = 80
-SKETCH_BITS = 1024
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -62,52 +64,85 @@ def shingles(text: str | None, hashes: dict[bytes, int]) -> np.ndarray:
 
 
 def _bands(most: int = 1 << 40) -> list[tuple[int, int, int]]:
-    """Sizes in steps of one half: (smallest size, D, blocks) of each band.
+    """Sizes in steps of a quarter: (smallest size, first size beyond, blocks) of each band.
 
     A band serves pairs whose larger set lies in it. Five is the smallest size at
     which two different sets can link.
     """
     bands, low = [], 5
     while low < most:
-        high = low + max(1, low // 2)
-        differ = 2 * (high - 1) * (100 - PERCENT) // (100 + PERCENT)
-        bands.append((low, differ, differ + max(2, differ // 8)))
+        high = low + max(1, low // 4)
+        differ = _differ(high - 1, high - 1)
+        bands.append((low, high, differ + max(2, differ // 8)))
         low = high
     return bands
 
 
+def _differ(a: int, b: int) -> int:
+    """The most shingles in which linked sets of these sizes can differ."""
+    return (a + b) * (100 - PERCENT) // (100 + PERCENT)
+
+
 _BANDS = _bands()
 _LOWS = np.array([b[0] for b in _BANDS])
 
 
 def join_keys(found: np.ndarray) -> np.ndarray:
     """The keys of the equal blocks that a set may share with a partner."""
-    n, keys = len(found), []
-    if n < (PERCENT * 5 + 99) // 100:
-        return np.zeros(0, "u8")
-    own = int(np.searchsorted(_LOWS, n, side="right")) - 1
-    for band in (own, own + 1):
-        if band < 0 or band > own and 100 * n < PERCENT * _BANDS[band][0]:
-            continue
-        _, differ, blocks = _BANDS[band]
+    n, keys = len(found), [np.zeros(0, "u8")]
+    band = max(int(np.searchsorted(_LOWS, n, side="right")) - 1, 0)
+    while 100 * n >= PERCENT * _BANDS[band][0]:
+        _, high, blocks = _BANDS[band]
         at = ((found >> np.uint64(20)) % np.uint64(blocks)).astype("i8")
         content = np.zeros(blocks, "u8")
         np.bitwise_xor.at(content, at, found)
         filled = np.bincount(at, minlength=blocks) > 0
-        if blocks - filled.sum() >= blocks - differ:
-            filled[:] = True  # all equal blocks might be empty ones
-        where = np.flatnonzero(filled).astype("u8") + np.uint64(band << 40)
-        keys.append(_mix(content[filled] ^ _mix(where * _ODD)))
-    return np.concatenate(keys) if keys else np.zeros(0, "u8")
-
-
-def _near(a: pd.DataFrame, b: pd.DataFrame) -> np.ndarray:
-    """Whether sizes and sketches allow the wanted similarity."""
-    na, nb = a["n"].to_numpy(), b["n"].to_numpy()
-    sketch = [np.frombuffer(b"".join(x["sketch"]), "u8").reshape(len(x), -1) for x in (a, b)]
-    differ = np.bitwise_count(sketch[0] ^ sketch[1]).sum(1, dtype="i8")
-    return (np.minimum(na, nb) * 100 >= PERCENT * np.maximum(na, nb)) & (
-        differ * (100 + PERCENT) <= (na + nb) * (100 - PERCENT))
+        place = np.arange(blocks, dtype="u8") + np.uint64(band << 40)
+        keys.append(_mix(content[filled] ^ _mix(place[filled] * _ODD)))
+        empty = place[~filled]
+        if len(empty) >= blocks - _differ(n, min(high - 1, 100 * n // PERCENT)):
+            first, second = np.triu_indices(len(empty), 1)
+            keys.append(_mix(_mix(empty[first]) + empty[second]))
+        band += 1
+    return np.concatenate(keys)
+
+
+def parity_sketch(found: np.ndarray) -> bytes:
+    """Bits flipped once by each shingle: two to four for each, so that the sketches of
+    unlike sets differ in far more bits than those of linked ones, whatever the size."""
+    bits = 64 << max(len(found) // 32, 0).bit_length()
+    flips = np.bincount((found & np.uint64(bits - 1)).astype("i8"), minlength=bits)
+    return np.packbits((flips & 1).astype("u1")).tobytes()
+
+
+def _compare(sets: pd.DataFrame) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function of two arrays of row positions: 0 where sizes or sketches rule the wanted
+    similarity out, else more for fewer differing bits."""
+    n, length = sets["n"].to_numpy(), sets["sketch"].map(len).to_numpy()
+    place, tables = np.zeros(len(sets), "i8"), {}
+    for size in np.unique(length):
+        rows = np.flatnonzero(length == size)
+        place[rows] = np.arange(len(rows))
+        tables[size] = np.frombuffer(b"".join(sets["sketch"].iloc[rows]), "u8").reshape(len(rows), -1)
+
+    def likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        total = n[a] + n[b]
+        out = np.zeros(len(a))
+        possible = np.minimum(n[a], n[b]) * 100 >= PERCENT * np.maximum(n[a], n[b])
+        pair = length[a] << 32 | length[b]
+        for kind in np.unique(pair[possible]):
+            at = np.flatnonzero(possible & (pair == kind))
+            sides = [tables[length[x[at[0]]]][place[x[at]]] for x in (a, b)]
+            # of two lengths, the longer sketch is folded to the shorter
+            short = min(x.shape[1] for x in sides)
+            x, y = (np.bitwise_xor.reduce(x.reshape(len(at), -1, short), axis=1) if x.shape[1] > short else x
+                    for x in sides)
+            differ = np.bitwise_count(x ^ y).sum(1, dtype="i8")
+            near = differ * (100 + PERCENT) <= total[at] * (100 - PERCENT)
+            out[at] = near * total[at] / (1 + differ)
+        return out
+
+    return likeness
 
 
 def sketch_documents(docs: DataFrame, key: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -119,11 +154,8 @@ def sketch_documents(docs: DataFrame, key: str = "doc_id", text_column: str = "t
             rows = []
             for text in batch["text"]:
                 found = shingles(text, hashes)
-                bits = np.bincount((found & np.uint64(SKETCH_BITS - 1)).astype("i8"),
-                                   minlength=SKETCH_BITS) & 1
                 rows.append((xxhash.xxh3_64_intdigest(found.tobytes()) - 2**63, len(found),
-                             np.packbits(bits.astype("u1")).tobytes(),
-                             join_keys(found).view("i8")))
+                             parity_sketch(found), join_keys(found).view("i8")))
             out = pd.DataFrame(rows, columns=["set_id", "n", "sketch", "keys"])
             out.insert(0, "doc_id", batch["doc_id"].to_numpy())
             yield out
@@ -177,9 +209,12 @@ def link_documents(docs: DataFrame, key: str = "doc_id", text_column: str = "tex
                  for s, v in (("a", "x"), ("b", "y"))]
         return pairs.join(sides[0], "a").join(sides[1], "b").mapInPandas(compare, "a long, b long")
 
-    keys = sketched.select(F.explode("keys").alias("key"), F.col("set_id").alias("id"))
+    # keys of equal sets come once, from the document that stands for them
+    firsts = sent_if_small(sets.select("set_id", "doc_id"))
+    keys = sketched.join(firsts, ["set_id", "doc_id"], "left_semi").select(
+        F.explode("keys").alias("key"), F.col("set_id").alias("id"))
     items = sets.select(F.col("set_id").alias("id"), "n", "sketch")
-    joined = link(keys, items, _near, verify)
+    joined = link(keys, items, _compare, verify)
     classes = sets.select("set_id", "doc_id").join(
         joined, sets["set_id"] == joined["id"], "left").withColumn(
         "component", F.coalesce("component", "set_id"))
