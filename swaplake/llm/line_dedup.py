@@ -4,14 +4,16 @@ Lines are normalised and compared through pairs of neighbouring words. A word th
 is changed, added or left out breaks two pairs at most, so of any two lines that
 differ in up to a fifth of their words, the first half of one's pairs, in an order
 common to all lines, holds a pair of the other's first half. These are the join
-keys. Long words come first in that order, as they are rare. Lines that meet are
-kept as alike if their edit similarity is high enough. Of each connected group of
-lines the first occurrence stays, in the order of documents and lines.
+keys. Long words come first in that order, as they are rare. SimHashes over groups of
+three letters then rule out most pairs of unlike lines, and those left are kept as alike
+if their edit similarity is high enough. Of each connected group of lines the first
+occurrence stays, in the order of documents and lines.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -25,8 +27,11 @@ from swaplake.llm.staging import staged
 MIN_SIMILARITY = 0.8
 #: Shorter lines, such as headings and greetings, are alike only if they are equal.
 MIN_WORDS = 5
+#: Bits in which the SimHashes of like lines may differ; those of unlike lines differ in about 30.
+MAX_BITS = 22
+TRIPLE_SLOTS = 1024
+_VOTES = np.random.default_rng(64).choice(np.array([-1, 1], "f4"), (TRIPLE_SLOTS, 64))
 _WORD = re.compile(r"\w+")
-_DIGIT = re.compile(r"\d")
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -42,8 +47,8 @@ class _WordHashes(dict):
 
 
 def normal_words(line: str) -> list[str]:
-    """A line's words in lower case, with every digit as 0 and without marks."""
-    return _WORD.findall(_DIGIT.sub("0", line.lower()))
+    """A line's words and numbers in lower case, without marks."""
+    return _WORD.findall(line.lower())
 
 
 def join_keys(lines: list[list[str]], hashes: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
@@ -100,12 +105,44 @@ def edit_distance(a: str, b: str) -> int:
     return distance
 
 
+def _triples(text: str) -> np.ndarray:
+    """Slots of the groups of three letters in a text."""
+    c = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
+    return (c[:-2] * np.uint32(961) + c[1:-1] * np.uint32(31) + c[2:]) % np.uint32(TRIPLE_SLOTS)
+
+
+def simhashes(texts: list[str]) -> np.ndarray:
+    """A 64-bit SimHash of each text: every group of three letters votes on each bit, so
+    texts that share most groups agree in most bits."""
+    out = np.zeros(len(texts), "u8")
+    for start in range(0, len(texts), 1000):
+        part = texts[start:start + 1000]
+        sizes = np.array([len(t) + 2 for t in part])
+        ends, owner = np.cumsum(sizes), np.repeat(np.arange(len(part)), sizes)
+        inside = np.ones(ends[-1], bool)
+        inside[ends - 1] = inside[ends - 2] = False  # groups that reach into the next text
+        groups = _triples("".join(f"{t}\n\n" for t in part))[inside[:-2]]
+        counts = np.bincount(owner[inside] * TRIPLE_SLOTS + groups, minlength=len(part) * TRIPLE_SLOTS)
+        votes = counts.reshape(len(part), TRIPLE_SLOTS).astype("f4") @ _VOTES
+        out[start:start + 1000] = np.packbits(votes > 0, axis=1).view("u8").ravel()
+    return out
+
+
 def similar(a: str, b: str) -> bool:
-    """Whether the edit distance is small against the longer text."""
+    """Whether the edit distance is small against the longer text.
+
+    An edit touches three groups of three letters and makes three others, so texts whose
+    groups differ more than that need no closer look.
+    """
     most = max(len(a), len(b))
-    if min(len(a), len(b)) < MIN_SIMILARITY * most:
+    allowed = int(most * (1 - MIN_SIMILARITY) + 1e-9)
+    if abs(len(a) - len(b)) > allowed:
         return False
-    return most - edit_distance(a, b) >= MIN_SIMILARITY * most
+    if most >= 50:
+        groups = [np.bincount(_triples(t), minlength=TRIPLE_SLOTS) for t in (a, b)]
+        if np.abs(groups[0] - groups[1]).sum() > 6 * allowed:
+            return False
+    return edit_distance(a, b) <= allowed
 
 
 def _lines(text: str | None) -> list[tuple[int, list[str], int]]:
@@ -123,10 +160,16 @@ def _lines(text: str | None) -> list[tuple[int, list[str], int]]:
     return found
 
 
-def _near(a: pd.DataFrame, b: pd.DataFrame) -> np.ndarray:
-    """Whether the lengths allow the wanted similarity."""
-    a, b = a["size"].to_numpy(), b["size"].to_numpy()
-    return np.minimum(a, b) >= MIN_SIMILARITY * np.maximum(a, b)
+def _compare(lines: pd.DataFrame) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """Likeness of lines by their positions: 0 where lengths or SimHashes speak against it."""
+    size, sketch = lines["size"].to_numpy(), lines["simhash"].to_numpy().view("u8")
+
+    def likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        differ = np.bitwise_count(sketch[a] ^ sketch[b]).astype("i8")
+        fits = np.minimum(size[a], size[b]) >= MIN_SIMILARITY * np.maximum(size[a], size[b])
+        return fits * np.maximum(MAX_BITS + 1 - differ, 0)
+
+    return likeness
 
 
 def drop_repeated_lines(docs: DataFrame, key: str = "doc_id",
@@ -155,17 +198,19 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id",
                     doc_ids, at, words, names = zip(*found, strict=True)
                     keys, counts = join_keys(list(words), hashes)
                     ends = np.concatenate([[0], np.cumsum(counts)]).astype("i4")
+                    normal = [" ".join(w) for w in words]
                     yield pa.RecordBatch.from_arrays([
                         pa.array(doc_ids, pa.int64()), pa.array(at, pa.int32()),
                         pa.array(names, pa.int64()),
-                        pa.array([sum(map(len, w)) + len(w) - 1 for w in words], pa.int32()),
+                        pa.array(list(map(len, normal)), pa.int32()),
+                        pa.array(simhashes(normal).view("i8")),
                         pa.ListArray.from_arrays(pa.array(ends), pa.array(keys))],
-                        ["doc_id", "line", "id", "size", "keys"])
+                        ["doc_id", "line", "id", "size", "simhash", "keys"])
 
     lines = staged(texts.mapInArrow(
-        hashed, "doc_id long, line int, id long, size int, keys array<long>"), "lines")
-    distinct = staged(lines.select("id", "size", "keys").dropDuplicates(["id"]), "distinct-lines")
-    items = distinct.select("id", "size")
+        hashed, "doc_id long, line int, id long, size int, simhash long, keys array<long>"), "lines")
+    distinct = staged(lines.select("id", "size", "simhash", "keys").dropDuplicates(["id"]), "distinct-lines")
+    items = distinct.select("id", "size", "simhash")
     keys = distinct.select("id", F.explode("keys").alias("key"))
 
     def verify(pairs: DataFrame) -> DataFrame:
@@ -192,9 +237,12 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id",
 
         sides = [full.select(F.col("id").alias(s), F.col("words").alias(v))
                  for s, v in (("a", "x"), ("b", "y"))]
-        return pairs.join(sides[0], "a").join(sides[1], "b").mapInPandas(compare, "a long, b long")
+        # few bytes, but much work: dealt out by number, so that small parts are not put together
+        tasks = 4 * docs.sparkSession.sparkContext.defaultParallelism
+        return pairs.join(sides[0], "a").join(sides[1], "b").repartition(tasks).mapInPandas(
+            compare, "a long, b long")
 
-    joined = link(keys, items, _near, verify)
+    joined = link(keys, items, _compare, verify)
     groups = lines.join(joined, "id", "left").select(
         "doc_id", "line", F.coalesce("component", "id").alias("group"))
     groups = staged(groups, "line-groups")

@@ -6,7 +6,7 @@ import random
 
 import numpy as np
 
-from swaplake.llm.line_dedup import drop_repeated_lines, edit_distance
+from swaplake.llm.line_dedup import MAX_BITS, drop_repeated_lines, edit_distance, simhashes
 from swaplake.llm.linking import components
 from swaplake.llm.main_text import extract_main_text, main_text
 from swaplake.llm.quality_rules import count_text, fit_rules, judge_quality
@@ -192,3 +192,18 @@ def test_toxic_words_are_found_in_held_out_texts(spark):
     text = dict(rows)[300]
     assert {text[s.start:s.stop] for s in found[300].spans} <= set(bad) and found[300].spans
     assert found[900].predicted == found[901].predicted == 0
+
+
+def test_tables_of_figures_keep_their_rows(spark):
+    rows = ["2021 12 34 56 78 90 11", "2022 98 76 51 39 44 27", "Plain words stand in this line too"]
+    docs = spark.createDataFrame([(1, "\n".join(rows)), (2, "other\n" + rows[0])], "doc_id long, text string")
+    found = {r.doc_id: r.text for r in drop_repeated_lines(docs).collect()}
+    assert found == {1: "\n".join(rows), 2: "other"}
+
+
+def test_simhash_of_a_text_does_not_depend_on_its_neighbours():
+    texts = [" ".join(words(n)) for n in (5, 9, 40)]
+    alone = [simhashes([t])[0] for t in texts]
+    assert list(simhashes([texts[0], "", *texts[1:]])) == [alone[0], 0, *alone[1:]]
+    changed = texts[2].replace("a", "b", 9)
+    assert np.bitwise_count(simhashes([changed])[0] ^ alone[2]) <= MAX_BITS
