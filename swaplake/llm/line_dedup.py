@@ -29,6 +29,8 @@ MIN_SIMILARITY = 0.8
 MIN_WORDS = 5
 #: Bits in which the SimHashes of like lines may differ; those of unlike lines differ in about 30.
 MAX_BITS = 22
+#: Shorter lines have too few groups of letters for a steady SimHash and are compared without.
+SKETCHED_CHARS = 150
 TRIPLE_SLOTS = 1024
 _VOTES = np.random.default_rng(64).choice(np.array([-1, 1], "f4"), (TRIPLE_SLOTS, 64))
 _WORD = re.compile(r"\w+")
@@ -166,8 +168,9 @@ def _compare(lines: pd.DataFrame) -> Callable[[np.ndarray, np.ndarray], np.ndarr
 
     def likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
         differ = np.bitwise_count(sketch[a] ^ sketch[b]).astype("i8")
-        fits = np.minimum(size[a], size[b]) >= MIN_SIMILARITY * np.maximum(size[a], size[b])
-        return fits * np.maximum(MAX_BITS + 1 - differ, 0)
+        longer = np.maximum(size[a], size[b])
+        fits = np.minimum(size[a], size[b]) >= MIN_SIMILARITY * longer
+        return (fits & ((differ <= MAX_BITS) | (longer < SKETCHED_CHARS))) * (65 - differ)
 
     return likeness
 
