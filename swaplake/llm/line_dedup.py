@@ -32,6 +32,9 @@ MAX_BITS = 22
 #: Shorter lines have too few groups of letters for a steady SimHash and are compared without.
 SKETCHED_CHARS = 150
 TRIPLE_SLOTS = 1024
+#: Groups of four letters that only one of two like lines has, for each letter of the longer one.
+#: Of lines with 19 % of their letters changed, at scattered places, 99 % stay below.
+MAX_FOURS = 1.15
 _VOTES = np.random.default_rng(64).choice(np.array([-1, 1], "f4"), (TRIPLE_SLOTS, 64))
 _WORD = re.compile(r"\w+")
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -77,17 +80,18 @@ def join_keys(lines: list[list[str]], hashes: dict[str, int]) -> tuple[np.ndarra
     return keys.view("i8"), wanted
 
 
-def edit_distance(a: str, b: str) -> int:
+def edit_distance(a: str, b: str, most: int | None = None) -> int:
     """Insertions, deletions and replacements that turn ``a`` into ``b``.
 
     Equal beginnings and ends are skipped; the rest is worked out for a whole column
-    of the table at once, held as the bits of integers.
+    of the table at once, held as the bits of integers. Once the distance must be over
+    ``most``, some number above that is returned.
     """
-    start, most = 0, min(len(a), len(b))
-    while start < most and a[start] == b[start]:
+    start, common = 0, min(len(a), len(b))
+    while start < common and a[start] == b[start]:
         start += 1
     end = 0
-    while end < most - start and a[-1 - end] == b[-1 - end]:
+    while end < common - start and a[-1 - end] == b[-1 - end]:
         end += 1
     a, b = a[start:len(a) - end], b[start:len(b) - end]
     if not a or not b:
@@ -97,11 +101,15 @@ def edit_distance(a: str, b: str) -> int:
         where[c] = where.get(c, 0) | 1 << i
     full, last = (1 << len(a)) - 1, 1 << len(a) - 1
     up, down, distance = full, 0, len(a)
+    bound = len(b) + (len(a) + len(b) if most is None else most)
     for c in b:
         match = where.get(c, 0)
         level = (((match & up) + up) ^ up) | match | down
         right, left = down | ~(level | up) & full, up & level
         distance += bool(right & last) - bool(left & last)
+        bound -= 1
+        if distance > bound:  # each letter left can lower it by one
+            break
         right, left = (right << 1 | 1) & full, left << 1 & full
         up, down = left | ~(level | right) & full, right & level
     return distance
@@ -113,6 +121,13 @@ def _triples(text: str) -> np.ndarray:
     return (c[:-2] * np.uint32(961) + c[1:-1] * np.uint32(31) + c[2:]) % np.uint32(TRIPLE_SLOTS)
 
 
+def _fours(text: str, slots: int) -> np.ndarray:
+    """Slots of the groups of four letters in a text; ``slots`` is a power of two."""
+    c = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
+    mixed = ((c[:-3] * np.uint32(31) + c[1:-2]) * np.uint32(31) + c[2:-1]) * np.uint32(31) + c[3:]
+    return (mixed * np.uint32(0x9E3779B1) >> np.uint32(8)) & np.uint32(slots - 1)
+
+
 def simhashes(texts: list[str]) -> np.ndarray:
     """A 64-bit SimHash of each text: every group of three letters votes on each bit, so
     texts that share most groups agree in most bits."""
@@ -133,18 +148,18 @@ def simhashes(texts: list[str]) -> np.ndarray:
 def similar(a: str, b: str) -> bool:
     """Whether the edit distance is small against the longer text.
 
-    An edit touches three groups of three letters and makes three others, so texts whose
-    groups differ more than that need no closer look.
+    Longer texts that differ in too many groups of four letters are not compared further.
     """
     most = max(len(a), len(b))
     allowed = int(most * (1 - MIN_SIMILARITY) + 1e-9)
     if abs(len(a) - len(b)) > allowed:
         return False
-    if most >= 50:
-        groups = [np.bincount(_triples(t), minlength=TRIPLE_SLOTS) for t in (a, b)]
-        if np.abs(groups[0] - groups[1]).sum() > 6 * allowed:
+    if most >= SKETCHED_CHARS:
+        slots = 4096 << max(0, most.bit_length() - 10)  # more for longer texts, so that few share one
+        groups = [np.bincount(_fours(t, slots), minlength=slots) for t in (a, b)]
+        if np.abs(groups[0] - groups[1]).sum() > MAX_FOURS * most:
             return False
-    return edit_distance(a, b) <= allowed
+    return edit_distance(a, b, allowed) <= allowed
 
 
 def _lines(text: str | None) -> list[tuple[int, list[str], int]]:
