@@ -18,9 +18,10 @@ from pyspark.sql import types as T
 from swaplake.constants import API_PAGE_SWAPS, AS_OF, HOOKED_POOL, STATIC_PRICES, TARGET_POOLS
 from swaplake.functions.hex import to_hex
 from swaplake.operators import conform as conforming
-from swaplake.operators import contracts, gas, landed, logs, quality, reports
+from swaplake.operators import contracts, gas, landed, logs, quality, reports, trading
 from swaplake.operators.changes import change_table
 from swaplake.operators.enrich import filter_pools, swap_facts as enrich_facts, target_swaps
+from swaplake.operators.fee_income import lp_fee_income as fee_income
 from swaplake.operators.pools import pool_metadata as describe_pool
 from swaplake.operators.pools import pool_tokens as resolve_pool_tokens
 from swaplake.operators.sizing import matching
@@ -221,6 +222,15 @@ def flow_markouts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return hexed(reports.flow_markouts(facts_of(_tables(spark, sf_dir), gas=False)))
 
 
+def compare_pool_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return hexed(trading.compare_pool_rates(facts_of(_tables(spark, sf_dir), gas=False, labels=False)))
+
+
+def trader_gains(spark: SparkSession, sf_dir: str) -> DataFrame:
+    t = _tables(spark, sf_dir)
+    return hexed(trading.trader_gains(facts_of(t, gas=False, labels=False), t.tokens))
+
+
 def contract_share_daily(spark: SparkSession, sf_dir: str) -> DataFrame:
     return reports.contract_share_daily(facts_of(_tables(spark, sf_dir), gas=False))
 
@@ -520,6 +530,12 @@ def liquidity_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     return hexed(logs.liquidity_profile(events))
 
 
+def lp_fee_income(spark: SparkSession, sf_dir: str) -> DataFrame:
+    swap_logs = _tables(spark, sf_dir).swap_logs
+    events, _ = logs.decode_liquidity_events(swap_logs)
+    return hexed(fee_income(swap_logs, events))
+
+
 def ingest_swap_responses(spark: SparkSession, sf_dir: str) -> DataFrame:
     t = _tables(spark, sf_dir)
     root = new_state_dir(spark, "responses")
