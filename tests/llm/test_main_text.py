@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from swaplake.llm.main_text import main_text
 
 LONG = "A sentence of the article, long enough to count; it goes on for a while. " * 5
@@ -31,3 +33,17 @@ def test_linked_items_of_an_article_stay():
     <ul><li><a href=/b>Linked</a></li><li>An item without a link</li></ul></article></body>"""
     assert main_text(page).split("\n") == [
         LONG.strip(), "A reference", "Linked", "An item without a link"]
+
+
+def test_names_that_mention_furniture_do_not_decide_alone():
+    page = f"""<body><nav>Menu</nav><div class="content has-sidebar"><div class="article-header"><h1>Title</h1></div>
+    {f"<p>{LONG}</p>" * 3}<section class="legal-history"><p>{LONG}</p></section>
+    <div class="social-links"><p>Follow us</p></div><div class="user-comments"><p>{LONG}</p></div></div>
+    <div class="site-header">Name</div></body>"""
+    assert main_text(page).split("\n") == ["Title", *[LONG.strip()] * 4]
+
+
+def test_deep_pages_take_time_in_proportion():
+    started = time.process_time()
+    found = main_text("".join(f"<div>Line {k}, of many.</x>" for k in range(20_000)))
+    assert time.process_time() - started < 5 and "Line 19999, of many." in found
