@@ -11,6 +11,7 @@ compared by cosine in double precision.
 from __future__ import annotations
 
 import heapq
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -22,6 +23,8 @@ from swaplake.llm.staging import staged
 
 #: Vectors that the codebooks are fitted to, at most.
 SAMPLE = 10_000
+#: Codes for each half, at most: a million cells, and ten sampled vectors for each code.
+MAX_CODES = SAMPLE // 10
 
 
 def fit_codebook(x: np.ndarray, codes: int, rounds: int = 12) -> np.ndarray:
@@ -105,14 +108,24 @@ def link_vectors(rows: DataFrame, cosine: float = 0.95, recall: float = 0.9, key
     marks it. The codebooks are fitted to at most ``SAMPLE`` vectors, but all are
     indexed. A pair is found if either vector visits the other's cell; ``recall`` is
     aimed at for each of the two ways and for pairs at the limit. Equal vectors
-    are looked up once and counted each. Vectors that are null, zero, not finite or
-    of another length than most link with nothing; rows without an id are left out.
+    are looked up once and counted each. Vectors that are null, empty, zero or not
+    finite link with nothing, and vectors of different lengths don't link; each length
+    has an index of its own. Rows without an id are left out.
     """
     rows = rows.select(rows[key].cast("long").alias("id"), rows[vector_column].alias("v")).where(
         "id IS NOT NULL")
-    sizes = rows.where("size(v) > 0").groupBy(F.size("v").alias("size")).count()
-    common = sizes.orderBy(F.desc("count"), "size").first()
-    size = common["size"] if common else 1
+    size = F.coalesce(F.size("v"), F.lit(0))
+    lengths = [r["size"] for r in rows.where(size > 0).select(size.alias("size")).distinct().orderBy("size").collect()]
+    alone = rows.where(size <= 0).select(
+        "id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"), F.lit(True).alias("kept"))
+    found = [_link_length(rows.where(size == n), n, cosine, recall) for n in lengths]
+    return reduce(DataFrame.unionByName, found, alone).withColumnRenamed("id", key)
+
+
+def _link_length(rows: DataFrame, size: int, cosine: float, recall: float) -> DataFrame:
+    """``link_vectors`` for (id, v) rows whose vectors have ``size`` components."""
+    if size == 1:  # halves need a component each; a zero leaves the cosine as it is
+        rows, size = rows.select("id", F.array(F.get("v", F.lit(0)).cast("double"), F.lit(0.0)).alias("v")), 2
 
     def identify(batches):
         for batch in batches:
@@ -130,10 +143,10 @@ def link_vectors(rows: DataFrame, cosine: float = 0.95, recall: float = 0.9, key
     firsts = staged(firsts.dropDuplicates(["id"]), "distinct-vectors")
     sample = firsts.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("v").toPandas()
     x, _ = _unit(sample["v"].tolist(), size)
-    if not len(x) or size < 2:
-        return named.select(F.col("id").alias(key), F.lit(0).cast("long").alias("n_links"),
+    if not len(x):
+        return named.select("id", F.lit(0).cast("long").alias("n_links"),
                             F.col("id").alias("component_id"), F.lit(True).alias("kept"))
-    codes = int(min(256, max(2, round((n / 16) ** 0.5))))
+    codes = int(min(MAX_CODES, max(2, round((n / 16) ** 0.5))))
     grid = rows.sparkSession.sparkContext.broadcast(Grid(x, codes, cosine, recall))  # codebooks
 
     def place(batches):
@@ -163,7 +176,7 @@ def link_vectors(rows: DataFrame, cosine: float = 0.95, recall: float = 0.9, key
         "name", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
         F.coalesce("component", "first").alias("component_id"))
     return named.join(staged(classes, "vector-classes"), "name", "left").select(
-        F.col("id").alias(key), F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        "id", F.coalesce("n_links", F.lit(0)).alias("n_links"),
         F.coalesce("component_id", "id").alias("component_id"),
         (F.col("id") == F.coalesce("component_id", "id")).alias("kept"))
 

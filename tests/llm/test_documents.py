@@ -106,6 +106,15 @@ def test_vector_links_match_brute_force(spark):
     assert all(found[i].n_links == 0 and found[i].kept for i, _ in odd)
 
 
+def test_vectors_link_with_those_of_their_length(spark):
+    rows = [(5, [1.0, 2.0, 3.0]), (4, [2.0, 4.0, 6.0]), (3, [1.0, 2.0]), (2, [1.0, 2.0]), (1, [3.0]), (0, [4.0]),
+            (6, [-1.0]), (7, [1.0, 2.0, -3.0])]
+    found = link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert {r.vec_id: (r.n_links, r.component_id, r.kept) for r in found} == {
+        5: (1, 4, False), 4: (1, 4, True), 3: (1, 2, False), 2: (1, 2, True), 1: (1, 0, False), 0: (1, 0, True),
+        6: (0, 6, True), 7: (0, 7, True)}
+
+
 def test_repeated_lines_go_once(spark):
     first, two = words(60), " ".join(words(30))
     one, changed = " ".join(first), " ".join([*first[:20], "other", *first[21:]]).upper() + " !"
