@@ -6,7 +6,7 @@ import random
 
 import numpy as np
 
-from swaplake.llm.line_dedup import MAX_BITS, drop_repeated_lines, edit_distance, simhashes
+from swaplake.llm.line_dedup import HASHES, MAX_BITS, drop_repeated_lines, edit_distance, simhashes
 from swaplake.llm.linking import components
 from swaplake.llm.main_text import extract_main_text, main_text
 from swaplake.llm.quality_rules import count_text, fit_rules, judge_quality
@@ -216,3 +216,21 @@ def test_simhash_of_a_text_does_not_depend_on_its_neighbours():
     assert list(simhashes([texts[0], "", *texts[1:]])) == [alone[0], 0, *alone[1:]]
     changed = texts[2].replace("a", "b", 9)
     assert np.bitwise_count(simhashes([changed])[0] ^ alone[2]) <= MAX_BITS
+
+
+def test_simhashes_tell_lines_of_the_same_syllables_apart():
+    # a made-up language
+    syllables = ("the and ing tion er on of st ha re en le ou at es or te is ti ed ar nd to it th al ly be wh "
+                 "sh").split()
+    word = lambda: "".join(DRAW.choices(syllables, k=DRAW.randint(1, 3)))
+    lines = [" ".join(word() for _ in range(80)) for _ in range(60)]
+    edited = []
+    for line in lines:
+        own = line.split()
+        for at in DRAW.sample(range(80), 16):
+            own[at] = word()
+        edited.append(" ".join(own))
+    hashes, changed = simhashes(lines, HASHES), simhashes(edited, HASHES)
+    bits = lambda a, b: np.bitwise_count(a ^ b).sum(axis=1)
+    assert (bits(hashes, changed) <= MAX_BITS * HASHES).all()
+    assert (bits(hashes[:-1], hashes[1:]) > MAX_BITS * HASHES).mean() > 0.9
