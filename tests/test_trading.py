@@ -10,7 +10,7 @@ from fractions import Fraction
 import pytest
 
 from conftest import data_dir
-from swaplake.operators.fee_income import fee_swaps
+from swaplake.operators.fee_income import fee_swaps, swaps_in_intervals
 from swaplake.operators.logs import decode_liquidity_events, decode_swaps, select_logs
 from swaplake.constants import SWAP_TOPIC
 from swaplake.operators.volume import with_usd_volume
@@ -87,3 +87,11 @@ def test_fee_income_matches_all_pairs(spark, scale):
     assert found.keys() == expected.keys() and len(found)
     assert not [(k, found[k], v) for k, v in expected.items() if not close(found[k], v)][:3]
     assert fee_swaps(logs).count() == sum(s[2] > 0 for own in by_pool.values() for s in own)
+
+
+def test_swaps_enter_only_intervals_that_positions_read(spark):
+    swaps = spark.createDataFrame([("p", 5), ("p", 900), ("q", 5)], "pool_address string, tick int")
+    read = spark.createDataFrame([("p", 0, 5), ("p", 0, 5), ("p", 2, 1), ("p", 3, 7)],
+                                 "pool_address string, level int, node long")
+    found = swaps_in_intervals(swaps, read).collect()
+    assert sorted((r.pool_address, r.level, r.node) for r in found) == [("p", 0, 5), ("p", 2, 1)]
