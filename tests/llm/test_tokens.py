@@ -57,6 +57,32 @@ def test_texts_encoded_together_keep_their_order(vocabularies, monkeypatch):
             assert np.frombuffer(ids, "<u4").tolist() == expected, text
 
 
+def test_words_are_encoded_together(vocabularies, monkeypatch):
+    import tokenizers
+
+    path, given = f"{vocabularies}/word_bpe_49k.json", []
+    tokenizer = tokenizers.Tokenizer.from_file(path)
+
+    class Counting:
+        """The library's tokenizer, noting how many texts it is given."""
+
+        def __getattr__(self, name):
+            return getattr(tokenizer, name)
+
+        def encode_batch_fast(self, texts, **options):
+            given.append(len(texts))
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    monkeypatch.setattr(tokenizers, "Tokenizer", type("Files", (), {"from_file": lambda _: Counting()}))
+    # lower case makes two characters of the letter in the second text, which cut the word there
+    for text, most in (" ".join("word" + chr(97 + i % 26) * (i // 26) for i in range(1000)), 20), (
+            "plain words and \u0130stanbul, then more", 20):
+        given.clear()
+        ids = library_encoder.__wrapped__(path, False)(text)
+        assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+        assert sum(given) <= most
+
+
 def test_decoding_gives_the_text_back(spark, vocabularies):
     rows = [(i, t, "x") for i, t in enumerate(ODD_TEXTS)] + [(1, "again", None), (None, None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, ids string")
