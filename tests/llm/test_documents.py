@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 
+from swaplake.llm import linking, staging
 from swaplake.llm.line_dedup import HASHES, MAX_BITS, drop_repeated_lines, edit_distance, simhashes
 from swaplake.llm.linking import components
 from swaplake.llm.main_text import extract_main_text, main_text
@@ -64,6 +65,22 @@ def test_components_of_chains_and_clumps(spark):
         n: c for n, c in expected.items() if any(n in e and e[0] != e[1] for e in edges)}
 
 
+def test_components_of_more_edges_than_a_task_takes(spark, monkeypatch):
+    monkeypatch.setattr(linking, "EDGES", 20)
+    test_components_of_chains_and_clumps(spark)
+
+
+def test_small_tables_link_in_few_jobs(spark, monkeypatch):
+    names, staged = [], linking.staged
+    for module in (linking, staging):
+        monkeypatch.setattr(module, "staged", lambda df, name: names.append(name) or staged(df, name))
+    text = words(150)
+    docs = [(i, " ".join([*text[:i], "other", *text[i + 1:]])) for i in (5, 20, 35)] + [(50, " ".join(words(60)))]
+    found = link_documents(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {5: 5, 20: 5, 35: 5, 50: 50}
+    assert names.count("stars") == 1 and "edges" not in names
+
+
 def test_near_duplicate_documents_match_brute_force(spark):
     texts: list[str | None] = [None, "", " \n", "one two", "One  TWO", "Ä b c d e", "ä b c d e"]
     for n in (5, 9, 40, 130, 400):
