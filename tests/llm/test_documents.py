@@ -6,7 +6,7 @@ import random
 
 import numpy as np
 
-from swaplake.llm import linking, staging
+from swaplake.llm import line_dedup, linking, shingle_join, staging
 from swaplake.llm.line_dedup import HASHES, MAX_BITS, drop_repeated_lines, edit_distance, simhashes
 from swaplake.llm.linking import components
 from swaplake.llm.main_text import extract_main_text, main_text
@@ -166,6 +166,12 @@ def test_changed_lines_of_any_length_are_found(spark):
     assert {r.doc_id: r.n_removed for r in found} == {i: expected.get(i, 0) for i, _ in docs}
 
 
+def test_word_hashes_stay_small():
+    for hashes, names in ((line_dedup._WordHashes(), map(str, range(150_000))),
+                          (shingle_join._WordHashes(), (b"%d" % i for i in range(150_000)))):
+        assert max(len(hashes) for name in names if hashes[name]) <= 100_001
+
+
 def test_edit_distance():
     assert [edit_distance(*p) for p in (("", ""), ("abc", ""), ("kitten", "sitting"), ("ab", "ba"))] \
         == [0, 3, 3, 2]
